@@ -17,7 +17,7 @@ from tripflow.operators.flows import (
     station_hourly_net_flow,
     station_imbalance,
 )
-from tripflow.operators.riders import NORMAL, ONE_WAY, conditional_mean, finish_mean
+from tripflow.operators.riders import conditional_mean, finish_mean, normal, one_way
 from tripflow.operators.stations import start_station_dim
 
 
@@ -27,8 +27,8 @@ def network_kpis(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rides"),
         F.count_distinct("start_station_id").alias("origin_stations"),
         F.count_if(F.col("member_casual") == "member").alias("_members"),
-        *conditional_mean("duration_min", NORMAL, 1, "avg_duration_min"),
-        *conditional_mean("distance_km", ONE_WAY, 2, "avg_distance_km"),
+        *conditional_mean("duration_min", normal(), 1, "avg_duration_min"),
+        *conditional_mean("distance_km", one_way(), 2, "avg_distance_km"),
     )
     return agg.select(
         "total_rides",
@@ -105,8 +105,8 @@ def segment_contrast(trips: DataFrame) -> DataFrame:
     casual = seg == "casual"
     member = seg == "member"
     agg = trips.agg(
-        *conditional_mean("duration_min", casual & NORMAL, 1, "casual_avg_duration_min"),
-        *conditional_mean("duration_min", member & NORMAL, 1, "member_avg_duration_min"),
+        *conditional_mean("duration_min", casual & normal(), 1, "casual_avg_duration_min"),
+        *conditional_mean("duration_min", member & normal(), 1, "member_avg_duration_min"),
         F.count_if(casual).alias("_nc"),
         F.count_if(member).alias("_nm"),
         F.count_if(casual & F.col("round_trip")).alias("_rc"),

@@ -36,14 +36,24 @@ def finish_mean(alias: str, places: int) -> Column:
     return mean_of_hundredths(F.col(f"_{alias}_sum"), F.col(f"_{alias}_n"), places).alias(alias)
 
 
-NORMAL = ~F.col("duration_outlier")
-COMPLETE = ~F.col("ride_incomplete")
-ONE_WAY = COMPLETE & ~F.col("round_trip")
+def normal() -> Column:
+    """Rides of normal length (not above the duration cutoff)."""
+    return ~F.col("duration_outlier")
+
+
+def complete() -> Column:
+    """Rides that ended at a station."""
+    return ~F.col("ride_incomplete")
+
+
+def one_way() -> Column:
+    """Complete rides that are not round trips."""
+    return complete() & ~F.col("round_trip")
 
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Rides and mean duration by start hour and segment, complete normal rides only."""
-    kept = trips.where(COMPLETE & NORMAL)
+    kept = trips.where(complete() & normal())
     agg = kept.groupBy("hour_of_day", "member_casual").agg(
         F.count(F.lit(1)).alias("rides"),
         *conditional_mean("duration_min", None, 1, "avg_duration_min"),
@@ -58,9 +68,9 @@ def rider_segment_summary(trips: DataFrame) -> DataFrame:
     agg = trips.groupBy("member_casual").agg(
         F.count(F.lit(1)).alias("total_rides"),
         *conditional_mean("duration_min", None, 1, "avg_duration_min"),
-        *conditional_mean("duration_min", NORMAL, 1, "avg_duration_excl_outliers"),
-        *conditional_mean("distance_km", ONE_WAY, 2, "avg_distance_km"),
-        *conditional_mean("speed_kmh", COMPLETE & NORMAL, 2, "avg_speed_kmh"),
+        *conditional_mean("duration_min", normal(), 1, "avg_duration_excl_outliers"),
+        *conditional_mean("distance_km", one_way(), 2, "avg_distance_km"),
+        *conditional_mean("speed_kmh", complete() & normal(), 2, "avg_speed_kmh"),
         F.count_if(F.col("round_trip")).alias("round_trips"),
         F.count_if(F.col("cross_river_trip")).alias("cross_river_rides"),
     )
@@ -92,8 +102,8 @@ def day_of_week_behavior(trips: DataFrame) -> DataFrame:
     """Rides, mean duration (normal rides) and mean distance (one-way complete rides)."""
     agg = trips.groupBy("day_name", "day_of_week", "member_casual").agg(
         F.count(F.lit(1)).alias("rides"),
-        *conditional_mean("duration_min", NORMAL, 1, "avg_duration_min"),
-        *conditional_mean("distance_km", ONE_WAY, 2, "avg_distance_km"),
+        *conditional_mean("duration_min", normal(), 1, "avg_duration_min"),
+        *conditional_mean("distance_km", one_way(), 2, "avg_distance_km"),
     )
     return agg.select(
         "day_name",
@@ -112,8 +122,8 @@ def cross_river_summary(trips: DataFrame) -> DataFrame:
     """
     agg = trips.groupBy("cross_river_trip", "member_casual").agg(
         F.count(F.lit(1)).alias("rides"),
-        *conditional_mean("duration_min", NORMAL, 1, "avg_duration_min"),
-        *conditional_mean("distance_km", COMPLETE, 2, "avg_distance_km"),
+        *conditional_mean("duration_min", normal(), 1, "avg_duration_min"),
+        *conditional_mean("distance_km", complete(), 2, "avg_distance_km"),
     )
     rides = F.col("rides")
     return agg.select(

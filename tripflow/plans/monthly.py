@@ -21,6 +21,7 @@ from tripflow.operators.clean import (
     station_names,
 )
 from tripflow.operators.sizing import broadcast_if_small
+from tripflow.plans import sqltext as q
 from tripflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, STATION_DIM_COLUMNS
 from tripflow.session import shared_dir
 from tripflow.sources.csv_files import read_clean_csv, write_trips_csv
@@ -209,3 +210,25 @@ def monthly_report_pack(
     """Run the eight reports on the stored trips and write each to its own output."""
     out = output_dir or shared_dir(spark, "monthly_report_pack")
     return write_report_pack(read_trip_store(spark, data_dir), out)
+
+
+# --- reference SQL (DuckDB, over the tables as views) ------------------------
+
+LOAD_MONTHLY_TRIPS_SQL = f"WITH {q.CLEAN_CTES}\nSELECT * FROM trip_data"
+
+REPLACE_TRIP_TABLE_JDBC_SQL = LOAD_MONTHLY_TRIPS_SQL
+
+STATION_DAILY_NET_FLOW_FROM_RAW_SQL = q.daily_flow_sql(q.FROM_RAW)
+
+MONTHLY_STATION_IMBALANCE_FROM_RAW_SQL = q.imbalance_sql(q.FROM_RAW)
+
+RIDER_SEGMENT_SUMMARY_FROM_RAW_SQL = q.segment_summary_sql(q.FROM_RAW)
+
+EXPORT_STATION_DIMENSIONS_SQL = f"""WITH {q.FROM_RAW}, {q.start_dim_cte()}, {q.end_dim_cte()}
+SELECT 'start' AS role, * FROM sdim UNION ALL SELECT 'end' AS role, * FROM edim"""
+
+REPAIR_STORED_END_IDS_SQL = """WITH fix AS (
+  SELECT end_station_name AS name, max(end_station_id) AS repair_id FROM trip_store
+  WHERE end_station_name IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1)
+SELECT t.* REPLACE (coalesce(t.end_station_id, fix.repair_id) AS end_station_id)
+FROM trip_store t LEFT JOIN fix ON t.end_station_name = fix.name"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import clean, dashboard, flows, peek, profile, riders, stations
+from tripflow.plans import sqltext as q
 from tripflow.sources.tables import read_trip_store
 
 
@@ -121,3 +122,141 @@ def chronic_deficit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casual against member: longer rides and more round trips."""
     return dashboard.segment_contrast(read_trip_store(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, over the tables as views) ------------------------
+
+STATION_DAILY_NET_FLOW_SQL = q.daily_flow_sql(q.STORED)
+
+STATION_FLOW_LEDGER_SQL = f"WITH {q.STORED},{q.ledger_ctes()}\nSELECT * FROM daily"
+
+STATION_IMBALANCE_SQL = q.imbalance_sql(q.STORED)
+
+STATION_HOURLY_NET_FLOW_SQL = f"""WITH {q.STORED},{q.hourly_flow_ctes()}
+SELECT station_id, station, hour_of_day, CAST(outbound AS BIGINT) AS outbound,
+  CAST(inbound AS BIGINT) AS inbound, CAST(inbound - outbound AS BIGINT) AS net_flow
+FROM flows"""
+
+STATION_HOURLY_MATRIX_SQL = (
+    f"WITH {q.STORED},{q.hourly_flow_ctes()}\n{q.hour_matrix_select()}\n"
+    "ORDER BY total_daily_net_flow"
+)
+
+MORNING_PEAK_DEMAND_SQL = f"""WITH {q.STORED},
+g AS (SELECT start_station_id AS station_id, start_station_name AS station, hour_of_day,
+        count(*) AS rides FROM trips
+      WHERE NOT ride_incomplete AND is_weekday AND hour_of_day BETWEEN 7 AND 9 GROUP BY ALL)
+SELECT station_id, station, hour_of_day, rides,
+  {q.pct('rides', 'sum(rides) OVER (PARTITION BY station_id)', 1)} AS percentage_of_station_rides
+FROM g ORDER BY rides DESC"""
+
+HOURLY_DEMAND_SQL = f"""WITH {q.STORED}
+SELECT hour_of_day, member_casual, count(*) AS rides,
+  {q.mean('duration_min', 'true', 1)} AS avg_duration_min
+FROM trips WHERE NOT ride_incomplete AND NOT duration_outlier
+GROUP BY ALL ORDER BY hour_of_day, member_casual"""
+
+RIDER_SEGMENT_SUMMARY_SQL = q.segment_summary_sql(q.STORED)
+
+DAY_OF_WEEK_BEHAVIOR_SQL = f"""WITH {q.STORED}
+SELECT day_name, day_of_week, member_casual, count(*) AS rides,
+  {q.mean('duration_min', 'NOT duration_outlier', 1)} AS avg_duration_min,
+  {q.mean('distance_km', 'NOT ride_incomplete AND NOT round_trip', 2)} AS avg_distance_km
+FROM trips GROUP BY ALL ORDER BY day_of_week, member_casual"""
+
+CROSS_RIVER_SUMMARY_SQL = f"""WITH {q.STORED},
+g AS (
+  SELECT cross_river_trip, member_casual, count(*) AS rides,
+    {q.mean('duration_min', 'NOT duration_outlier', 1)} AS avg_duration_min,
+    {q.mean('distance_km', 'NOT ride_incomplete', 2)} AS avg_distance_km
+  FROM trips GROUP BY ALL
+)
+SELECT cross_river_trip, member_casual, rides,
+  {q.pct('rides', 'sum(rides) OVER ()', 2)} AS pct_of_all_rides,
+  {q.pct('rides', 'sum(rides) OVER (PARTITION BY member_casual)', 2)} AS pct_of_rider_type,
+  {q.pct('rides', 'sum(rides) OVER (PARTITION BY cross_river_trip)', 2)} AS pct_of_cross_river_group,
+  avg_duration_min, avg_distance_km
+FROM g ORDER BY cross_river_trip, member_casual"""
+
+OVERSPEED_TRIPS_SQL = "SELECT * FROM trip_store WHERE speed_kmh >= 28"
+
+ROUND_TRIPS_SQL = "SELECT * FROM trip_store WHERE round_trip"
+
+
+def _percentile_sql(metrics, percentiles, label="metric", table="trip_store") -> str:
+    parts = []
+    for m in metrics:
+        ps = ", ".join(
+            f"quantile_cont({m}, {p}) AS p{int(round(p * 100))}" for p in percentiles
+        )
+        parts.append(
+            f"SELECT '{m}' AS {label}, count({m}) AS count, avg({m}) AS mean, "
+            f"stddev_samp({m}) AS std, min({m}) AS min, {ps}, max({m}) AS max FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+METRIC_PERCENTILES_SQL = _percentile_sql(
+    ("duration_min", "distance_km", "speed_kmh"), (0.25, 0.5, 0.75, 0.85, 0.9)
+)
+
+START_STATION_DIM_SQL = f"WITH {q.STORED}, {q.start_dim_cte()} SELECT * FROM sdim"
+
+END_STATION_DIM_SQL = f"WITH {q.STORED}, {q.end_dim_cte()} SELECT * FROM edim"
+
+FIRST_STATIONS_SQL = (
+    f"WITH {q.STORED}, {q.start_dim_cte()} SELECT * FROM sdim "
+    "ORDER BY region, station_name, station_id LIMIT 5"
+)
+
+NETWORK_KPIS_SQL = f"""WITH {q.STORED}
+SELECT count(*) AS total_rides, count(DISTINCT start_station_id) AS origin_stations,
+  {q.pct("count_if(member_casual = 'member')", 'count(*)', 1)} AS member_share_pct,
+  {q.mean('duration_min', 'NOT duration_outlier', 1)} AS avg_duration_min,
+  {q.mean('distance_km', 'NOT ride_incomplete AND NOT round_trip', 2)} AS avg_distance_km
+FROM trips"""
+
+STATION_FLOW_MAP_SQL = f"""WITH {q.STORED},{q.ledger_ctes()},
+imb AS ({q.imbalance_select()}),
+{q.start_dim_cte()}
+SELECT imb.*, sdim.lat, sdim.lng, sdim.region
+FROM imb LEFT JOIN sdim ON imb.station_id = sdim.station_id"""
+
+DEFICIT_STATIONS_SQL = f"""WITH {q.STORED},{q.ledger_ctes()},
+imb AS ({q.imbalance_select()}),{q.hourly_flow_ctes()},
+mat AS ({q.hour_matrix_select()})
+SELECT imb.station_id, imb.station, imb.avg_daily_net_flow, imb.days_observed,
+  mat.worst_hour, mat.worst_hour_net_flow, mat.total_daily_net_flow
+FROM imb LEFT JOIN mat ON imb.station_id = mat.station_id AND imb.station = mat.station
+WHERE imb.station_type = 'Chronic Deficit'"""
+
+CHRONIC_DEFICIT_TREND_SQL = f"""WITH {q.STORED},{q.ledger_ctes()},
+imb AS ({q.imbalance_select()}),{q.aligned_flows('date', 'true', 'NOT ride_incomplete')}
+SELECT station_id, station, date, CAST(outbound AS BIGINT) AS outbound,
+  CAST(inbound AS BIGINT) AS inbound, CAST(inbound - outbound AS BIGINT) AS net_flow
+FROM flows
+WHERE station_id IN (SELECT station_id FROM imb WHERE station_type = 'Chronic Deficit')"""
+
+_CASUAL = "member_casual = 'casual'"
+_MEMBER = "member_casual = 'member'"
+
+SEGMENT_CONTRAST_SQL = f"""WITH {q.STORED},
+a AS (
+  SELECT
+    {q.mean_sum('duration_min', _CASUAL + ' AND NOT duration_outlier')} AS sc,
+    {q.mean_count('duration_min', _CASUAL + ' AND NOT duration_outlier')} AS ncd,
+    {q.mean_sum('duration_min', _MEMBER + ' AND NOT duration_outlier')} AS sm,
+    {q.mean_count('duration_min', _MEMBER + ' AND NOT duration_outlier')} AS nmd,
+    count_if({_CASUAL}) AS nc, count_if({_MEMBER}) AS nm,
+    count_if({_CASUAL} AND round_trip) AS rc, count_if({_MEMBER} AND round_trip) AS rm
+  FROM trips
+)
+SELECT {q.ratio('sc', 'ncd * 100', 1)} AS casual_avg_duration_min,
+  {q.ratio('sm', 'nmd * 100', 1)} AS member_avg_duration_min,
+  CASE WHEN ncd > 0 THEN
+    {q.ratio('(CAST(sc AS HUGEINT) * nmd - CAST(ncd AS HUGEINT) * sm) * 100', 'CAST(ncd AS HUGEINT) * sm', 1)}
+  END AS duration_pct_longer,
+  {q.pct('rc', 'nc', 2)} AS casual_round_trip_pct,
+  {q.pct('rm', 'nm', 2)} AS member_round_trip_pct,
+  {q.ratio('CAST(rc AS HUGEINT) * nm', 'CAST(nc AS HUGEINT) * rm', 2)} AS round_trip_rate_ratio
+FROM a"""
