@@ -81,16 +81,21 @@ def file_headers(lines: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     )
 
 
-def parse_export_lines(lines: DataFrame, fields=RAW_FIELDS) -> ParsedLines:
+def parse_export_lines(
+    lines: DataFrame, fields=RAW_FIELDS, headers: DataFrame | None = None
+) -> ParsedLines:
     """Bind every body line to its file's header, type it, and reject bad lines.
 
+    ``headers`` (as built by ``file_headers``) may be given when the header
+    lines are not part of ``lines``, as when lines arrive in batches.
+
     The work is split into successive projections (split, pick, type,
     check) so that each intermediate value is computed once per line.
     """
     names = [name for name, _ in fields]
-    headers = broadcast_if_small(file_headers(lines, fields)).withColumnRenamed(
-        "file_name", "_h_file"
-    )
+    if headers is None:
+        headers = file_headers(lines, fields)
+    headers = broadcast_if_small(headers).withColumnRenamed("file_name", "_h_file")
     body = lines.where(F.col("line_no") != 1).select(
         "file_name", "line_no", "line", _strip_cr("line").alias("_text")
     )
