@@ -24,7 +24,7 @@ from tripflow.operators.sizing import broadcast_if_small
 from tripflow.plans import sqltext as q
 from tripflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, STATION_DIM_COLUMNS
 from tripflow.session import shared_dir
-from tripflow.sources.csv_files import read_clean_csv, write_trips_csv
+from tripflow.sources.csv_files import CSV_OPTIONS, read_clean_csv, write_trips_csv
 from tripflow.sources.jdbc import DEFAULT_BATCH_SIZE, read_jdbc_table, write_jdbc_table
 from tripflow.sources.tables import read_rides, read_trip_store
 
@@ -125,10 +125,10 @@ def export_station_dimensions(
             build(trips)
             .orderBy("region", "station_name", "station_id")
             .write.mode("overwrite")
-            .options(header="true", quote='"', escape='"')
+            .options(**CSV_OPTIONS)
             .csv(path)
         )
-        back = spark.read.options(header="true", quote='"', escape='"').schema(schema).csv(path)
+        back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
         parts.append(back.select(F.lit(role).alias("role"), *STATION_DIM_COLUMNS))
     return parts[0].unionByName(parts[1])
 
