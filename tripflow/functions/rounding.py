@@ -29,19 +29,17 @@ def hundredths(col: Column) -> Column:
 def round_ratio(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded half away from zero, NULL when ``den`` is 0 or NULL.
 
-    Both inputs must be integral. The quotient is formed in 38-digit decimals,
-    so it is exact for any count or sum a cluster can produce.
+    Both inputs must be integral. With ``s = 10**places`` the rounded value
+    is ``(2*|num|*s + |den|) div (2*|den|) / s`` with the sign of the ratio;
+    the integral division runs on 38-digit decimals, so it is exact for any
+    count or sum a cluster can produce.
     """
-    n = num.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
-    twice_den = F.abs(d) * 2
-    shifted = F.abs(n) * (2 * 10**places) + F.abs(d)
-    quotient = (shifted - F.pmod(shifted, twice_den)) / twice_den
-    magnitude = quotient.cast("double") / float(10**places)
-    signed = F.when(
-        (F.signum(n) * F.signum(d)) < 0, -magnitude
-    ).otherwise(magnitude)
-    return F.when(d != 0, F.when(quotient == 0, F.lit(0.0)).otherwise(signed))
+    scale = 10**places
+    safe_den = F.nullif(den, F.lit(0)).cast("decimal(38,0)")
+    shifted = F.abs(num.cast("decimal(38,0)")) * (2 * scale) + F.abs(safe_den)
+    quotient = F.call_function("div", shifted, F.abs(safe_den) * 2)
+    sign = F.signum(num).cast("int") * F.signum(safe_den).cast("int")
+    return (quotient * sign) / float(scale)
 
 
 def mean_of_hundredths(sum_hundredths: Column, count: Column, places: int) -> Column:

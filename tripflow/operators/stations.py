@@ -73,27 +73,27 @@ def station_cardinality(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_station_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_station_cardinality(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Sketch-based distinct counts of start, end and end-only ids.
 
-    ``end_only_ids`` is |starts ∪ ends| - |starts| from HyperLogLog++ sketches.
-    When every end id is also a start id the two sketches are identical,
-    so a true zero comes back as zero.
+    Each role is summarised by a compact HyperLogLog sketch (2**14 buckets,
+    about 0.8% relative standard error) that is merged map-side, so memory
+    does not grow with the data. ``end_only_ids`` is
+    |starts ∪ ends| - |starts|, both estimated from sketch unions: when every
+    end id is also a start id the two unions hold the same buckets, so a
+    true zero comes back as zero.
     """
-    both = F.array(F.col("start_station_id"), F.col("end_station_id"))
-    agg = df.select(
-        "start_station_id", "end_station_id", F.explode(both).alias("_any_id")
-    ).agg(
-        F.approx_count_distinct("start_station_id", rsd).alias("start_ids"),
-        F.approx_count_distinct("end_station_id", rsd).alias("end_ids"),
-        F.approx_count_distinct("_any_id", rsd).alias("_union_ids"),
+    sketches = df.agg(
+        F.hll_sketch_agg("start_station_id", lg_config_k).alias("_starts"),
+        F.hll_sketch_agg("end_station_id", lg_config_k).alias("_ends"),
     )
-    return agg.select(
-        F.col("start_ids").cast("long").alias("start_ids"),
-        F.col("end_ids").cast("long").alias("end_ids"),
-        F.greatest(F.col("_union_ids") - F.col("start_ids"), F.lit(0)).cast("long").alias(
-            "end_only_ids"
-        ),
+    starts, ends = F.col("_starts"), F.col("_ends")
+    union_all = F.hll_sketch_estimate(F.hll_union(starts, ends))
+    union_starts = F.hll_sketch_estimate(F.hll_union(starts, starts))
+    return sketches.select(
+        F.hll_sketch_estimate(starts).cast("long").alias("start_ids"),
+        F.hll_sketch_estimate(ends).cast("long").alias("end_ids"),
+        F.greatest(union_all - union_starts, F.lit(0)).cast("long").alias("end_only_ids"),
     )
 
 
