@@ -148,11 +148,17 @@ def station_names(df: DataFrame) -> DataFrame:
             F.lit(False).alias("origin"),
         ),
     )
+    # The greatest id comes from the name's set of ids: a set aggregate runs
+    # hash-based, where ``max`` over text would sort every row map-side.
+    # A name carries only a handful of ids.
     return (
         df.select(F.inline(ends))
         .where(F.col("name").isNotNull())
         .groupBy("name")
-        .agg(F.max("id").alias("fill_id"), F.bool_or("origin").alias("is_origin"))
+        .agg(
+            F.array_max(F.collect_set("id")).alias("fill_id"),
+            F.bool_or("origin").alias("is_origin"),
+        )
     )
 
 
@@ -209,7 +215,7 @@ def repair_end_station_id(stored: DataFrame) -> DataFrame:
     lookup = (
         stored.where(F.col("end_station_name").isNotNull() & F.col("end_station_id").isNotNull())
         .groupBy("end_station_name")
-        .agg(F.max("end_station_id").alias("_repair_id"))
+        .agg(F.array_max(F.collect_set("end_station_id")).alias("_repair_id"))
         .withColumnRenamed("end_station_name", "_repair_name")
     )
     lookup = broadcast_if_small(lookup)
@@ -226,15 +232,18 @@ def clean_trips(
     month: int = DEFAULT_MONTH,
     cutoff_min: float = DEFAULT_CUTOFF_MIN,
     radius_km: float = EARTH_RADIUS_KM,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """The whole cleaning job: month filter, id repair, flags and features.
 
     Output: the input columns (end ids filled), then the twelve feature
     columns in the stored table's order. One row per kept input row.
+    ``names`` is the month's ``station_names`` table when the caller has
+    already built it.
     """
     kept = filter_month(raw, month)
     cols = kept.columns
-    joined = attach_station_names(kept, None)
+    joined = attach_station_names(kept, names)
     out = (
         joined.withColumn("end_station_id", _filled_end_id())
         .withColumn("cross_river_trip", _cross_river())

@@ -218,7 +218,9 @@ def station_hourly_matrix(hourly: DataFrame, ordered: bool = True) -> DataFrame:
     return matrix.orderBy("total_daily_net_flow") if ordered else matrix
 
 
-def morning_peak_demand(trips: DataFrame, first_hour: int = 7, last_hour: int = 9) -> DataFrame:
+def morning_peak_demand(
+    trips: DataFrame, first_hour: int = 7, last_hour: int = 9, ordered: bool = True
+) -> DataFrame:
     """Weekday peak departures per origin and hour, with each hour's share.
 
     The share's denominator is the station id's rides inside the same filter.
@@ -234,7 +236,7 @@ def morning_peak_demand(trips: DataFrame, first_hour: int = 7, last_hour: int =
         "hour_of_day",
     ).agg(F.count(F.lit(1)).alias("rides"))
     per_station = Window.partitionBy("station_id")
-    return counts.select(
+    table = counts.select(
         "station_id",
         "station",
         "hour_of_day",
@@ -242,4 +244,5 @@ def morning_peak_demand(trips: DataFrame, first_hour: int = 7, last_hour: int =
         percent(F.col("rides"), F.sum("rides").over(per_station), 1).alias(
             "percentage_of_station_rides"
         ),
-    ).orderBy(F.col("rides").desc())
+    )
+    return table.orderBy(F.col("rides").desc()) if ordered else table

@@ -51,16 +51,17 @@ def one_way() -> Column:
     return complete() & ~F.col("round_trip")
 
 
-def hourly_demand(trips: DataFrame) -> DataFrame:
+def hourly_demand(trips: DataFrame, ordered: bool = True) -> DataFrame:
     """Rides and mean duration by start hour and segment, complete normal rides only."""
     kept = trips.where(complete() & normal())
     agg = kept.groupBy("hour_of_day", "member_casual").agg(
         F.count(F.lit(1)).alias("rides"),
         *conditional_mean("duration_min", None, 1, "avg_duration_min"),
     )
-    return agg.select(
+    table = agg.select(
         "hour_of_day", "member_casual", "rides", finish_mean("avg_duration_min", 1)
-    ).orderBy("hour_of_day", "member_casual")
+    )
+    return table.orderBy("hour_of_day", "member_casual") if ordered else table
 
 
 def rider_segment_summary(trips: DataFrame) -> DataFrame:
@@ -98,24 +99,25 @@ def rider_segment_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-def day_of_week_behavior(trips: DataFrame) -> DataFrame:
+def day_of_week_behavior(trips: DataFrame, ordered: bool = True) -> DataFrame:
     """Rides, mean duration (normal rides) and mean distance (one-way complete rides)."""
     agg = trips.groupBy("day_name", "day_of_week", "member_casual").agg(
         F.count(F.lit(1)).alias("rides"),
         *conditional_mean("duration_min", normal(), 1, "avg_duration_min"),
         *conditional_mean("distance_km", one_way(), 2, "avg_distance_km"),
     )
-    return agg.select(
+    table = agg.select(
         "day_name",
         "day_of_week",
         "member_casual",
         "rides",
         finish_mean("avg_duration_min", 1),
         finish_mean("avg_distance_km", 2),
-    ).orderBy("day_of_week", "member_casual")
+    )
+    return table.orderBy("day_of_week", "member_casual") if ordered else table
 
 
-def cross_river_summary(trips: DataFrame) -> DataFrame:
+def cross_river_summary(trips: DataFrame, ordered: bool = True) -> DataFrame:
     """Cross-river and local rides by segment, with three kinds of share.
 
     Distance uses complete rides, round trips included.
@@ -126,7 +128,7 @@ def cross_river_summary(trips: DataFrame) -> DataFrame:
         *conditional_mean("distance_km", complete(), 2, "avg_distance_km"),
     )
     rides = F.col("rides")
-    return agg.select(
+    table = agg.select(
         "cross_river_trip",
         "member_casual",
         "rides",
@@ -139,4 +141,5 @@ def cross_river_summary(trips: DataFrame) -> DataFrame:
         ),
         finish_mean("avg_duration_min", 1),
         finish_mean("avg_distance_km", 2),
-    ).orderBy("cross_river_trip", "member_casual")
+    )
+    return table.orderBy("cross_river_trip", "member_casual") if ordered else table

@@ -41,10 +41,13 @@ class LoadResult:
     csv_path: str | None
 
 
-def load_report(raw: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
+def load_report(
+    raw: DataFrame, month: int = DEFAULT_MONTH, names: DataFrame | None = None
+) -> DataFrame:
     """Rows read, dropped as out of month, kept, and end ids recovered by name."""
     kept = F.coalesce(F.month("started_at") == month, F.lit(False))
-    names = broadcast_if_small(station_names(filter_month(raw, month)))
+    if names is None:
+        names = broadcast_if_small(station_names(filter_month(raw, month)))
     missing = F.col("end_station_name").isNotNull() & F.col("end_station_id").isNull()
     return attach_station_names(raw, names).agg(
         F.count(F.lit(1)).alias("raw_rows"),
@@ -68,14 +71,17 @@ def store_clean_trips(
     """
     spark = raw.sparkSession
     table_path = f"{output_dir}/{TRIP_TABLE}"
-    clean.clean_trips(raw, month, cutoff_min).write.mode("overwrite").parquet(table_path)
+    names = broadcast_if_small(station_names(filter_month(raw, month)))
+    clean.clean_trips(raw, month, cutoff_min, names=names).write.mode("overwrite").parquet(
+        table_path
+    )
     stored = spark.read.schema(CLEAN_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
     csv_path = None
     if export_csv:
         csv_path = f"{output_dir}/{TRIP_TABLE}_csv"
         write_trips_csv(stored, csv_path)
     report_path = f"{output_dir}/load_report"
-    load_report(raw, month).write.mode("overwrite").parquet(report_path)
+    load_report(raw, month, names).write.mode("overwrite").parquet(report_path)
     return LoadResult(stored, spark.read.parquet(report_path), table_path, csv_path)
 
 
@@ -174,18 +180,19 @@ def repair_stored_end_ids(
     return spark.read.parquet(path).select(*stored.columns)
 
 
-# The eight rebalancing and rider reports, by output name.
+# The eight rebalancing and rider reports, by output name. Written tables
+# carry no row order, so the reports are built without their final sort.
 REPORT_PACK = (
-    ("net_flow_per_station_per_day", flows.station_daily_net_flow),
-    ("avg_net_flow_per_station", flows.station_imbalance),
-    ("morning_peak_demand", flows.morning_peak_demand),
-    ("hourly_demand_by_member_type", riders.hourly_demand),
+    ("net_flow_per_station_per_day", lambda t: flows.station_daily_net_flow(t, ordered=False)),
+    ("avg_net_flow_per_station", lambda t: flows.station_imbalance(t, ordered=False)),
+    ("morning_peak_demand", lambda t: flows.morning_peak_demand(t, ordered=False)),
+    ("hourly_demand_by_member_type", lambda t: riders.hourly_demand(t, ordered=False)),
     ("member_vs_casual_behavior", riders.rider_segment_summary),
-    ("member_casual_by_day_of_week", riders.day_of_week_behavior),
-    ("cross_river_analysis", riders.cross_river_summary),
+    ("member_casual_by_day_of_week", lambda t: riders.day_of_week_behavior(t, ordered=False)),
+    ("cross_river_analysis", lambda t: riders.cross_river_summary(t, ordered=False)),
     (
         "deficit_stations_by_hour",
-        lambda trips: flows.station_hourly_matrix(flows.station_hourly_net_flow(trips)),
+        lambda t: flows.station_hourly_matrix(flows.station_hourly_net_flow(t), ordered=False),
     ),
 )
 

@@ -81,6 +81,30 @@ def file_headers(lines: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     )
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _unquote_sql(field: str) -> str:
+    quote = sql_literal('"')
+    inner = f"replace(substr({field}, 2, length({field}) - 2), {sql_literal(chr(34) * 2)}, {quote})"
+    quoted = f"startswith({field}, {quote}) AND endswith({field}, {quote}) AND length({field}) >= 2"
+    return f"nullif(CASE WHEN {quoted} THEN {inner} ELSE {field} END, '')"
+
+
+def _typed_sql(name: str, dtype) -> str:
+    value = f"_v_{name}"
+    if isinstance(dtype, T.TimestampNTZType):
+        return (
+            f"CASE WHEN {value} RLIKE {sql_literal(TIME_PATTERN)} "
+            f"THEN try_cast({value} AS TIMESTAMP_NTZ) END"
+        )
+    if isinstance(dtype, T.StringType):
+        return value
+    return f"try_cast({value} AS {dtype.simpleString()})"
+
+
 def parse_export_lines(
     lines: DataFrame, fields=RAW_FIELDS, headers: DataFrame | None = None
 ) -> ParsedLines:
@@ -90,7 +114,9 @@ def parse_export_lines(
     lines are not part of ``lines``, as when lines arrive in batches.
 
     The work is split into successive projections (split, pick, type,
-    check) so that each intermediate value is computed once per line.
+    check) so that each intermediate value is computed once per line. They
+    are written as SQL expressions, which the session parses in one call
+    per projection.
     """
     names = [name for name, _ in fields]
     if headers is None:
@@ -100,60 +126,47 @@ def parse_export_lines(
         "file_name", "line_no", "line", _strip_cr("line").alias("_text")
     )
     joined = body.join(headers, body["file_name"] == headers["_h_file"], "left")
-    text = F.col("_text")
-    skipped = F.coalesce(F.trim(text) == "", F.lit(False)) | F.coalesce(
-        text == F.col("header"), F.lit(False)
-    )
+    split_sql = f"split(_text, {sql_literal(FIELD_SPLIT)}, -1)"
     keep = ["file_name", "line_no", "line"]
-    split = joined.where(~skipped).select(
+    flags = ["_has_header", "_odd_quotes", "_bad_count"]
+    split = joined.where(
+        "NOT (coalesce(trim(_text) = '', false) OR coalesce(_text = header, false))"
+    ).selectExpr(
         *keep,
-        F.col("_h_file").isNotNull().alias("_has_header"),
-        (_quote_count(text) % 2 == 1).alias("_odd_quotes"),
-        (F.size(split_fields(text)) != F.col("n_fields")).alias("_bad_count"),
-        split_fields(text).alias("_parts"),
-        *[F.col(f"_pos_{name}") for name in names],
+        "_h_file IS NOT NULL AS _has_header",
+        f"(length(_text) - length(replace(_text, {sql_literal(chr(34))}, ''))) % 2 = 1 AS _odd_quotes",
+        f"size({split_sql}) != n_fields AS _bad_count",
+        f"{split_sql} AS _parts",
+        *[f"_pos_{name}" for name in names],
     )
-    parts = F.col("_parts")
-    flags = ["_has_header", "_odd_quotes", "_bad_count"]
-
-    def pick(name: str) -> Column:
-        pos = F.col(f"_pos_{name}")
-        return unquote(F.when(pos > 0, F.try_element_at(parts, pos)))
-
     # The picked fields pass through a generator: filters on the checks
     # below then stop at it instead of being expanded into the parsing
     # expressions, which keeps the generated code small.
-    picked = split.select(
+    picks = ", ".join(
+        f"CASE WHEN _pos_{name} > 0 THEN try_element_at(_parts, _pos_{name}) END AS _r_{name}"
+        for name in names
+    )
+    picked = split.selectExpr(*keep, *flags, f"inline(array(struct({picks})))")
+    unquoted = picked.selectExpr(
+        *keep, *flags, *[f"{_unquote_sql(f'_r_{name}')} AS _v_{name}" for name in names]
+    )
+    typed = unquoted.selectExpr(
         *keep,
         *flags,
-        F.inline(F.array(F.struct(*[pick(name).alias(f"_v_{name}") for name in names]))),
-    )
-    typed_cols = []
-    for name, dtype in fields:
-        v = F.col(f"_v_{name}")
-        if isinstance(dtype, T.TimestampNTZType):
-            t = F.when(v.rlike(TIME_PATTERN), v.try_cast("timestamp_ntz"))
-        elif isinstance(dtype, T.StringType):
-            t = v
-        else:
-            t = v.try_cast(dtype)
-        typed_cols.append(t.alias(name))
-    typed = picked.select(
-        *keep, *flags, *[F.col(f"_v_{name}") for name in names], *typed_cols
+        *[f"_v_{name}" for name in names],
+        *[f"{_typed_sql(name, dtype)} AS {name}" for name, dtype in fields],
     )
-    reason = F.when(~F.col("_has_header"), "no header")
-    reason = reason.when(F.col("_odd_quotes"), "unbalanced quotes")
-    reason = reason.when(F.col("_bad_count"), "field count")
+    checks = ["WHEN NOT _has_header THEN 'no header'",
+              "WHEN _odd_quotes THEN 'unbalanced quotes'",
+              "WHEN _bad_count THEN 'field count'"]
     for name in TIME_COLUMNS:
         if name in names:
-            reason = reason.when(F.col(f"_v_{name}").isNull(), f"empty {name}")
-            reason = reason.when(F.col(name).isNull(), f"bad {name}")
+            checks.append(f"WHEN _v_{name} IS NULL THEN 'empty {name}'")
+            checks.append(f"WHEN {name} IS NULL THEN 'bad {name}'")
     for name, dtype in fields:
         if isinstance(dtype, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType)):
-            reason = reason.when(
-                F.col(f"_v_{name}").isNotNull() & F.col(name).isNull(), f"bad {name}"
-            )
-    checked = typed.select(*keep, reason.alias("reason"), *names)
+            checks.append(f"WHEN _v_{name} IS NOT NULL AND {name} IS NULL THEN 'bad {name}'")
+    checked = typed.selectExpr(*keep, f"CASE {' '.join(checks)} END AS reason", *names)
     rows = checked.where(F.col("reason").isNull()).select(*names)
     rejects = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return ParsedLines(rows, rejects)
