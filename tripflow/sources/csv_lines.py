@@ -78,7 +78,7 @@ def file_headers(lines: DataFrame, fields=RAW_FIELDS) -> DataFrame:
             F.array_position(names, name).cast("int").alias(f"_pos_{name}")
             for name, _ in fields
         ],
-    )
+    ).distinct()
 
 
 def sql_literal(text: str) -> str:
