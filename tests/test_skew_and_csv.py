@@ -93,3 +93,44 @@ def test_read_trips_csv_matches_line_ingest(spark, tmp_path: Path):
     got = read_trips_csv(spark, str(folder))
     expected = exports.ingest_trip_csv_exports(spark, data_dir("sf0.01"), str(tmp_path / "out"))
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
+
+
+def test_parse_timestamps_and_station_sets_by_id(spark):
+    import datetime as dt
+
+    import pytest
+
+    from tripflow.operators import clean, stations
+
+    # Made-up text times for the test.
+    good = spark.createDataFrame([("2026-09-01 08:00:00.5", "2026-09-01 09:00:00")],
+                                 "started_at string, ended_at string")
+    row = clean.parse_timestamps(good).first()
+    assert row.started_at == dt.datetime(2026, 9, 1, 8, 0, 0, 500000)
+    bad = spark.createDataFrame([("yesterday", "2026-09-01 09:00:00")],
+                                "started_at string, ended_at string")
+    with pytest.raises(Exception):
+        clean.parse_timestamps(bad).collect()
+    rides = clean.filter_month(spark.read.parquet(data_dir("odd") + "/rides.parquet"))
+    con = duck(data_dir("odd"))
+    kept = "(SELECT * FROM rides WHERE month(started_at) = 9)"
+    starts = f"SELECT DISTINCT start_station_id FROM {kept} WHERE start_station_id IS NOT NULL"
+    ends = f"SELECT DISTINCT end_station_id FROM {kept} WHERE end_station_id IS NOT NULL"
+    for job, sql in (
+        (stations.common_stations, f"{starts} INTERSECT {ends}"),
+        (stations.start_only_stations, f"{starts} EXCEPT {ends}"),
+        (stations.end_only_stations, f"{ends} EXCEPT {starts}"),
+    ):
+        got = sorted(r.value for r in job(rides, by="id").collect())
+        assert got == sorted(v for (v,) in con.execute(sql).fetchall())
+
+
+def test_station_csvs_round_trip(spark, tmp_path: Path):
+    from tripflow.operators import clean, stations
+    from tripflow.plans import monthly
+
+    trips = clean.clean_trips(spark.read.parquet(data_dir("odd") + "/rides.parquet"))
+    paths = monthly.write_station_csvs(trips, str(tmp_path))
+    back = monthly.read_station_csvs(spark, paths)
+    expected = stations.station_dimensions(trips)
+    assert sorted(spark_rows(back), key=str) == sorted(spark_rows(expected), key=str)

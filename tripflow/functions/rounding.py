@@ -22,8 +22,11 @@ def round_half_even(col: Column, places: int = 2) -> Column:
 
 
 def hundredths(col: Column) -> Column:
-    """A two-decimal feature as an exact integer count of hundredths."""
-    return F.rint(col * 100.0).cast("long")
+    """A two-decimal feature as an exact integer count of hundredths.
+
+    A value that is not finite has no count of hundredths and gives NULL.
+    """
+    return F.rint(col * 100.0).try_cast("long")
 
 
 def round_ratio(num: Column, den: Column, places: int) -> Column:

@@ -15,12 +15,14 @@ from tripflow.functions.rounding import hundredths, mean_of_hundredths, percent,
 
 
 def sum_hundredths(column: str, where: Column | None = None) -> Column:
+    """Sum of a two-decimal column in hundredths, over rows meeting ``where``."""
     value = hundredths(F.col(column))
     return F.sum(value if where is None else F.when(where, value))
 
 
 def count_values(column: str, where: Column | None = None) -> Column:
-    value = F.col(column)
+    """Number of values that ``sum_hundredths`` adds up."""
+    value = hundredths(F.col(column))
     return F.count(value if where is None else F.when(where, value))
 
 

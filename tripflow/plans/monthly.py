@@ -117,16 +117,18 @@ def rider_segment_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFr
     return riders.rider_segment_summary(_clean_rides(spark, data_dir))
 
 
-def export_station_dimensions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write origin and destination station tables as CSV; return both, read back."""
-    out = output_dir or shared_dir(spark, "export_station_dimensions")
-    trips = _clean_rides(spark, data_dir)
-    schema = "station_id string, station_name string, lat double, lng double, region string"
-    parts = []
+STATION_DIM_SCHEMA = "station_id string, station_name string, lat double, lng double, region string"
+
+
+def write_station_csvs(trips: DataFrame, output_dir: str) -> dict[str, str]:
+    """Write the origin and destination station tables as CSV with a header.
+
+    Each table is sorted by region and name, as the station lists are
+    read; returns the folder of each role.
+    """
+    paths = {}
     for role, build in (("start", stations.start_station_dim), ("end", stations.end_station_dim)):
-        path = f"{out}/{role}_stations"
+        path = f"{output_dir}/{role}_stations"
         (
             build(trips)
             .orderBy("region", "station_name", "station_id")
@@ -134,11 +136,31 @@ def export_station_dimensions(
             .options(**CSV_OPTIONS)
             .csv(path)
         )
-        back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-        parts.append(back.select(F.lit(role).alias("role"), *STATION_DIM_COLUMNS))
+        paths[role] = path
+    return paths
+
+
+def read_station_csvs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Both station tables read back, with a ``role`` column."""
+    parts = [
+        spark.read.options(**CSV_OPTIONS)
+        .schema(STATION_DIM_SCHEMA)
+        .csv(path)
+        .select(F.lit(role).alias("role"), *STATION_DIM_COLUMNS)
+        for role, path in paths.items()
+    ]
     return parts[0].unionByName(parts[1])
 
 
+def export_station_dimensions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write origin and destination station tables as CSV; return both, read back."""
+    out = output_dir or shared_dir(spark, "export_station_dimensions")
+    paths = write_station_csvs(_clean_rides(spark, data_dir), out)
+    return read_station_csvs(spark, paths)
+
+
 def derby_memory_url(name: str = "tripflow") -> str:
     """An in-process Derby database, visible only inside this JVM."""
     return f"jdbc:derby:memory:{name};create=true"
