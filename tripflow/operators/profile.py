@@ -150,12 +150,14 @@ def flag_duplicate_keys(
     Within a key, rows are ordered by the other columns (schema order,
     ascending, NULLs first) and the first gets ``repeat_of_key = false``.
 
-    The first row of each key is found with an aggregation (combined
-    map-side, so a key shared by a third of the table is no hot spot) and
-    identified by ``row_id``, columns that are unique per row such as a
-    file path with a row index. The flag then comes from a join on that row
-    identity, whose keys are unique and so spread evenly. Without ``row_id``
-    a positional id is generated, which requires a deterministic input.
+    Only the keys are shuffled at first: a count per key (combined map-side)
+    finds the keys that repeat, and that set is broadcast after a size
+    check. Rows whose key occurs once are false without further work. For
+    the rest, each key's first row is found with an aggregation and
+    identified by ``row_id``, columns unique per row such as a file path
+    with a row index; without ``row_id`` a positional id is generated,
+    which requires a deterministic input. A key shared by a third of the
+    table is reduced map-side and then matched against one broadcast row.
     """
     cols = [c for c in df.columns if c not in (row_id or ())]
     others = [c for c in cols if c != key]
@@ -165,20 +167,31 @@ def flag_duplicate_keys(
     else:
         tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
         rid = ["_row_id"]
+    k = F.col(f"`{key}`")
+    repeated = broadcast_if_small(
+        tagged.groupBy(k.alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_key")
+    )
+    matches = tagged[key].eqNullSafe(repeated["_key"])
+    single = tagged.join(repeated, matches, "left_anti").select(
+        *[F.col(f"`{c}`") for c in cols], F.lit(False).alias("repeat_of_key")
+    )
+    candidates = tagged.join(repeated, matches, "left_semi")
     first = F.min(F.struct(*[F.col(f"`{c}`") for c in others], *[F.col(r) for r in rid]))
-    firsts = tagged.groupBy(F.col(f"`{key}`")).agg(first.alias("_first")).select(
-        *[F.col(f"_first.{r}").alias(f"_first{j}") for j, r in enumerate(rid)],
-        F.lit(True).alias("_is_first"),
+    firsts = broadcast_if_small(
+        candidates.groupBy(k.alias("_first_key")).agg(first.alias("_first")).select(
+            "_first_key", *[F.col(f"_first.{r}").alias(f"_first{j}") for j, r in enumerate(rid)]
+        )
     )
-    cond = None
+    same = None
     for j, r in enumerate(rid):
-        part = tagged[r] == firsts[f"_first{j}"]
-        cond = part if cond is None else cond & part
-    joined = tagged.join(firsts, cond, "left")
-    return joined.select(
-        *[F.col(f"`{c}`") for c in cols],
-        F.col("_is_first").isNull().alias("repeat_of_key"),
-    )
+        part = F.col(r) == F.col(f"_first{j}")
+        same = part if same is None else same & part
+    repeats = candidates.join(
+        firsts, candidates[key].eqNullSafe(firsts["_first_key"]), "inner"
+    ).select(*[F.col(f"`{c}`") for c in cols], (~same).alias("repeat_of_key"))
+    return single.unionByName(repeats)
 
 
 def _kept(month: int):
