@@ -75,8 +75,10 @@ def test_ingest_matches_brute_force(spark, folder):
     out = tempfile.mkdtemp(prefix="ingest-")
     got = spark_rows(exports.ingest_trip_csv_exports(spark, where, out))
     assert sorted(got, key=str) == sorted(expected_good, key=str)
-    rejects = spark.read.parquet(f"{out}/quarantine")
-    assert sorted((r.file_name, r.line_no) for r in rejects.collect()) == sorted(expected_bad)
+    rejects = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r.file_name, r.line_no) for r in rejects) == sorted(expected_bad)
+    text = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    assert all(r.line == text[(r.file_name, r.line_no)] and r.reason for r in rejects)
 
 
 HEADER = ",".join(RAW_COLUMNS)

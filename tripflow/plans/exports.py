@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.plans.monthly import LoadResult, store_clean_trips
 from tripflow.schema import RAW_COLUMNS, RAW_SCHEMA
 from tripflow.session import shared_dir
-from tripflow.sources.csv_lines import parse_export_lines
+from tripflow.sources.csv_lines import parse_export_lines, split_checked
 from tripflow.sources.tables import read_csv_lines
 
 
@@ -27,18 +27,20 @@ class IngestResult:
 def ingest_lines(lines: DataFrame, output_dir: str) -> IngestResult:
     """Parse export lines, store the typed raw trips and the rejected lines.
 
-    The parsed lines are persisted for the two writes, so parsing runs once.
+    The checked lines (typed fields, plus the text of rejected lines only)
+    are persisted for the two writes, so each line is parsed once; a lost
+    cached block is rebuilt from the line table.
     """
     spark = lines.sparkSession
-    parsed = parse_export_lines(lines)
+    checked = parse_export_lines(lines).checked.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = split_checked(checked, RAW_COLUMNS)
     rows_path = f"{output_dir}/raw_trips"
     rejects_path = f"{output_dir}/quarantine"
-    rows = parsed.rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows.write.mode("overwrite").parquet(rows_path)
+        parsed.rows.write.mode("overwrite").parquet(rows_path)
         parsed.rejects.write.mode("overwrite").parquet(rejects_path)
     finally:
-        rows.unpersist()
+        checked.unpersist()
     stored = spark.read.schema(RAW_SCHEMA).parquet(rows_path).select(*RAW_COLUMNS)
     return IngestResult(stored, spark.read.parquet(rejects_path), rows_path, rejects_path)
 

@@ -35,10 +35,17 @@ REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 @dataclass
 class ParsedLines:
-    """Typed rows of good lines, and the rejected lines with their reason."""
+    """Typed rows of good lines, and the rejected lines with their reason.
+
+    ``checked`` holds every body line once: its reason (NULL when good),
+    the typed fields, and the line text for rejected lines only. ``rows``
+    and ``rejects`` are filters of it, so a caller that persists
+    ``checked`` parses each line once for both outputs.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    checked: DataFrame
 
 
 def _strip_cr(column: str) -> Column:
@@ -166,7 +173,14 @@ def parse_export_lines(
     for name, dtype in fields:
         if isinstance(dtype, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType)):
             checks.append(f"WHEN _v_{name} IS NOT NULL AND {name} IS NULL THEN 'bad {name}'")
-    checked = typed.selectExpr(*keep, f"CASE {' '.join(checks)} END AS reason", *names)
+    checked = typed.selectExpr(
+        *keep, f"CASE {' '.join(checks)} END AS reason", *names
+    ).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return split_checked(checked, names)
+
+
+def split_checked(checked: DataFrame, names) -> ParsedLines:
+    """Good rows and rejected lines of a checked line table."""
     rows = checked.where(F.col("reason").isNull()).select(*names)
     rejects = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return ParsedLines(rows, rejects)
+    return ParsedLines(rows, rejects, checked)
