@@ -7,7 +7,7 @@ the schema, which is metadata.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,50 +58,82 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries))
 
 
+def exact_percentiles(df: DataFrame, columns, percentages: Column) -> DataFrame:
+    """``(_i, _p)``: exact percentiles of column ``i`` of ``columns``.
+
+    Rows are first reduced to one count per distinct (column, value), a
+    shuffle on the value that is combined map-side; the percentile then
+    weighs each value by its count. The final step per column therefore
+    receives each distinct value once, instead of one value map from every
+    input task.
+    """
+    values = F.array(
+        *[
+            F.struct(F.lit(i).alias("_i"), F.col(f"`{c}`").cast("double").alias("_v"))
+            for i, c in enumerate(columns)
+        ]
+    )
+    counts = (
+        df.select(F.inline(values))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_i", "_v")
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
+    return counts.groupBy("_i").agg(F.percentile(F.col("_v"), percentages, F.col("_w")).alias("_p"))
+
+
 def _summary(df: DataFrame, columns, percentiles, label: str, approx_accuracy: int | None) -> DataFrame:
-    """count, mean, std, min, percentiles and max per column, one global aggregation.
+    """count, mean, std, min, percentiles and max per column.
 
-    Exact percentiles interpolate linearly at position p*(count-1); their
-    memory grows with the number of distinct values, which for coordinates
-    and two-decimal features is bounded by their precision. The approximate
-    variant uses a fixed-size quantile sketch instead.
+    Exact percentiles interpolate linearly at position p*(count-1) over
+    per-value counts (see ``exact_percentiles``); their memory grows with the
+    number of distinct values, which for coordinates and two-decimal
+    features is bounded by their precision. The approximate variant uses a
+    fixed-size quantile sketch inside the one global aggregation.
     """
     ps = F.array(*[F.lit(float(p)) for p in percentiles])
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(f"`{c}`").cast("double")
-        pct = (
-            F.percentile(x, ps)
-            if approx_accuracy is None
-            else F.percentile_approx(x, ps, approx_accuracy)
-        )
         aggs += [
             F.count(x).alias(f"_n{i}"),
             F.avg(x).alias(f"_mean{i}"),
             F.stddev_samp(x).alias(f"_std{i}"),
             F.min(x).alias(f"_min{i}"),
-            pct.alias(f"_p{i}"),
             F.max(x).alias(f"_max{i}"),
         ]
+        if approx_accuracy is not None:
+            aggs.append(F.percentile_approx(x, ps, approx_accuracy).alias(f"_p{i}"))
     one = df.agg(*aggs)
     entries = F.array(
         *[
             F.struct(
+                F.lit(i).alias("_i"),
                 F.lit(c).alias(label),
                 F.col(f"_n{i}").alias("count"),
                 F.col(f"_mean{i}").alias("mean"),
                 F.col(f"_std{i}").alias("std"),
                 F.col(f"_min{i}").alias("min"),
-                *[
-                    F.col(f"_p{i}").getItem(k).alias(_percentile_name(p))
-                    for k, p in enumerate(percentiles)
-                ],
                 F.col(f"_max{i}").alias("max"),
+                (F.col(f"_p{i}") if approx_accuracy is not None else F.lit(None)).alias("_pa"),
             )
             for i, c in enumerate(columns)
         ]
     )
-    return one.select(F.inline(entries))
+    stats = one.select(F.inline(entries))
+    if approx_accuracy is None:
+        stats = stats.drop("_pa").join(exact_percentiles(df, columns, ps), "_i", "left")
+    else:
+        stats = stats.withColumnRenamed("_pa", "_p")
+    return stats.orderBy("_i").select(
+        label,
+        "count",
+        "mean",
+        "std",
+        "min",
+        *[F.col("_p").getItem(k).alias(_percentile_name(p)) for k, p in enumerate(percentiles)],
+        "max",
+    )
 
 
 def numeric_summary(df: DataFrame, percentiles=(0.25, 0.5, 0.75)) -> DataFrame:
