@@ -119,3 +119,39 @@ def test_jdbc_rerun_replaces_table(spark):
     second = monthly.replace_trip_table_jdbc(spark, data_dir("sf0.001"), url=url, output_dir=out)
     assert second.count() == n
     assert second.where(F.col("started_at").isNull()).count() == 0
+
+
+def _linear_percentile(values, p):
+    """Linear interpolation at position p*(n-1) of the sorted values."""
+    ordered = sorted(values)
+    pos = p * (len(ordered) - 1)
+    low = int(pos)
+    high = min(low + 1, len(ordered) - 1)
+    return ordered[low] + (ordered[high] - ordered[low]) * (pos - low)
+
+
+def test_exact_percentiles_from_value_counts(spark):
+    from tripflow.operators import profile
+
+    # Heavy repeats of one value, NULLs, a single-valued column and an
+    # all-NULL column, spread over several partitions.
+    a = [1.5] * 40 + [0.25, 3.0, 3.0, -2.0, 7.75, None, None]
+    b = [4.0] * len(a)
+    rows = [(x, y, None) for x, y in zip(a, b)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    percentiles = (0.0, 0.1, 0.25, 0.5, 0.85, 1.0)
+    got = {
+        r.metric: r
+        for r in profile.metric_percentiles(df, percentiles, ("a", "b", "c")).collect()
+    }
+    for name, column in (("a", a), ("b", b)):
+        values = [v for v in column if v is not None]
+        row = got[name]
+        assert row["count"] == len(values)
+        for p in percentiles:
+            assert row[profile._percentile_name(p)] == pytest.approx(
+                _linear_percentile(values, p), abs=1e-12
+            )
+    assert got["c"]["count"] == 0
+    assert got["c"]["p50"] is None and got["c"]["min"] is None
+    assert list(got) == ["a", "b", "c"]
