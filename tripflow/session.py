@@ -55,31 +55,25 @@ def get_session(
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's checkpoint directory.
+    """A folder under the one named in the ``spark.checkpoint.dir`` setting.
 
-    The checkpoint directory is read from the session. When it is unset and
-    the session runs in local mode, a scratch folder is created and set as the
-    checkpoint directory; on a cluster an unset directory is an error, because
-    a machine-local folder would not be visible to the executors.
+    The path comes from the setting itself, so a later session with the same
+    setting finds what an earlier one stored. When it is unset and the session
+    runs in local mode, a scratch folder is created for this process; on a
+    cluster an unset folder is an error, because a machine-local folder would
+    not be visible to the executors.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if base is None:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
-        else:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared "
                 "by all executors"
             )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
         base = sc.getCheckpointDir()
-    path = base
-    for part in parts:
-        path = path.rstrip("/") + "/" + part
-    return path
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def local_path(path: str) -> str | None:
