@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.staging import Staging
+from tripflow.llm.staging import Staging, broadcast_ids
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 5
@@ -106,8 +106,8 @@ def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
     counted = lines.groupBy("leaf").agg(
         F.sum(F.col("new_in_doc").cast("int")).alias("documents"), F.max(F.size("words")).alias("n_words")
     )
-    busy = counted.where(_enough("documents")).select("leaf")
-    shared = staging.table(lines.join(busy, "leaf", "left_semi"), "shared-lines")
+    busy = staging.table(counted.where(_enough("documents")).select("leaf"), "busy-leaves")
+    shared = staging.table(lines.join(broadcast_ids(busy), "leaf", "left_semi"), "shared-lines")
     alike = F.aggregate(
         F.zip_with("words", "template", lambda word, common: (word == common).cast("int")),
         F.lit(0), lambda total, same: total + F.coalesce(same, F.lit(0)),
@@ -121,7 +121,7 @@ def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
         F.countDistinct("row_key").alias("documents"), F.max("n_words").alias("n_words"),
         F.min(F.struct("doc_id", "row_key")).alias("first"),
     ).where(_enough("documents")).select("leaf", F.col("first.row_key").alias("first_key"))
-    found = matching.join(recurring, "leaf")
+    found = matching.join(broadcast_ids(staging.table(recurring, "recurring-leaves")), "leaf")
     sizes = lines.groupBy("row_key").agg(F.sum(F.size("words")).alias("all_words"))
     per_document = found.groupBy("row_key").agg(
         F.sum("n_words").alias("recurring_words"),
@@ -145,7 +145,7 @@ def drop_recurring_lines(
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     keyed = docs.select(key.alias("row_key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = staging.table(recurring_lines(keyed, staging), "dropped")
-    staging.drop("lines", "shared-lines", "matching-lines")
+    staging.drop("lines", "busy-leaves", "shared-lines", "matching-lines", "recurring-leaves")
     found = found.select(F.col("row_key").alias("_row_key"), F.col("dropped").alias("_dropped"))
     joined = docs.withColumn("_key", key).join(found, F.col("_key") == F.col("_row_key"), "left")
     lines = F.split(F.col(text_col), "\n", -1)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.batches import id_and_text, slices
 from tripflow.llm.components import connected_components
-from tripflow.llm.staging import Staging
+from tripflow.llm.staging import Staging, broadcast_ids
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
@@ -40,8 +40,6 @@ ROWS_PER_BAND = 4
 BIT_LONGS = BINS // 64
 # Expected differing bits at the threshold, plus four standard deviations.
 MAX_DIFFERING_BITS = 170
-# Up to so many ids (8 bytes each), the list of documents to read again is broadcast.
-MAX_BROADCAST_IDS = 2_000_000
 
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -236,8 +234,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     buckets = staging.table(members.join(sizes, "key"), "buckets")
     ids = staging.table(buckets.select("doc_id").distinct(), "bucket-ids")
-    wanted = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-    candidates = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    candidates = texts.join(broadcast_ids(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = staging.table(shingle_sets(candidates), "shingles")
 
     links = staging.table(_links(_stars(buckets), sets), "star-links")

@@ -9,9 +9,18 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.session import shared_dir
 
+# Up to so many ids (8 bytes each), a stored list of them is broadcast.
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def broadcast_ids(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of one or two ids a row for broadcast while it is small."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
 
 class Staging:
     """A new folder for one run; only tables written through it are removed."""
