@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.staging import Staging, broadcast_ids
+from tripflow.llm.staging import MAX_BROADCAST_IDS, Staging, broadcast_ids
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 5
@@ -85,19 +85,30 @@ def _enough(documents: str) -> F.Column:
     return (F.col(documents) >= MIN_DOCUMENTS) | long_line
 
 
-def _templates(lines: DataFrame) -> DataFrame:
-    """``leaf`` and ``template``: the common word of each position, NULL if variable."""
-    variants = lines.groupBy("leaf", "words").agg(F.count("*").alias("times"))
-    words = variants.select("leaf", "times", F.posexplode("words").alias("position", "word"))
+def _templates(lines: DataFrame, staging: Staging) -> DataFrame:
+    """``leaf`` and ``template``: the common word of each position, NULL if variable.
+
+    Most leaves hold one line only, again and again: that line is the template.
+    """
+    variants = staging.table(
+        lines.groupBy("leaf", "words").agg(F.count("*").alias("times")), "variants"
+    )
+    leaves = variants.groupBy("leaf").agg(F.count("*").alias("variants"), F.min("words").alias("template"))
+    leaves = staging.table(leaves, "leaves")
+    mixed = broadcast_ids(leaves.where("variants > 1").select("leaf"))
+    words = variants.join(mixed, "leaf", "left_semi").select(
+        "leaf", "times", F.posexplode("words").alias("position", "word")
+    )
     common = words.groupBy("leaf", "position", "word").agg(F.sum("times").alias("times"))
     best = common.groupBy("leaf", "position").agg(
         F.max(F.struct("times", "word")).alias("top"), F.sum("times").alias("all")
     )
     kept = F.when(2 * F.col("top.times") >= F.col("all"), F.col("top.word"))
     ordered = F.array_sort(F.collect_list(F.struct("position", kept.alias("word"))))
-    return best.groupBy("leaf").agg(ordered.alias("places")).select(
+    voted = best.groupBy("leaf").agg(ordered.alias("places")).select(
         "leaf", F.col("places.word").alias("template")
     )
+    return leaves.where("variants = 1").select("leaf", "template").union(voted)
 
 
 def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
@@ -112,7 +123,7 @@ def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
         F.zip_with("words", "template", lambda word, common: (word == common).cast("int")),
         F.lit(0), lambda total, same: total + F.coalesce(same, F.lit(0)),
     )
-    matching = shared.join(_templates(shared), "leaf").where(alike >= MIN_MATCH * F.size("words"))
+    matching = shared.join(_templates(shared, staging), "leaf").where(alike >= MIN_MATCH * F.size("words"))
     matching = staging.table(
         matching.select("row_key", "doc_id", "line_no", "leaf", "new_in_doc", F.size("words").alias("n_words")),
         "matching-lines",
@@ -145,8 +156,13 @@ def drop_recurring_lines(
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     keyed = docs.select(key.alias("row_key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = staging.table(recurring_lines(keyed, staging), "dropped")
-    staging.drop("lines", "busy-leaves", "shared-lines", "matching-lines", "recurring-leaves")
+    staging.drop(
+        "lines", "busy-leaves", "shared-lines", "variants", "leaves", "matching-lines", "recurring-leaves"
+    )
+    numbers = found.agg(F.count("*") + F.coalesce(F.sum(F.size("dropped")), F.lit(0))).first()[0]
     found = found.select(F.col("row_key").alias("_row_key"), F.col("dropped").alias("_dropped"))
+    if numbers <= MAX_BROADCAST_IDS:  # otherwise the texts are shuffled
+        found = F.broadcast(found)
     joined = docs.withColumn("_key", key).join(found, F.col("_key") == F.col("_row_key"), "left")
     lines = F.split(F.col(text_col), "\n", -1)
     rest = F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i))
