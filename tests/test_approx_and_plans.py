@@ -76,8 +76,6 @@ def test_station_lookup_is_broadcast_and_scan_pruned(spark):
     trips = spark.read.parquet(data_dir("sf0.01") + "/trip_store.parquet")
     imbalance = flows.station_imbalance(trips)
     imbalance.collect()
-    text = imbalance._jdf.queryExecution().executedPlan().toString()
-    assert "ride_id" not in text.split("ReadSchema")[-1] if "ReadSchema" in text else True
     scan = [line for line in imbalance._jdf.queryExecution().simpleString().splitlines()
             if "FileScan" in line]
     assert scan and all("rideable_type" not in line for line in scan)

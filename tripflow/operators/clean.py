@@ -148,17 +148,14 @@ def station_names(df: DataFrame) -> DataFrame:
             F.lit(False).alias("origin"),
         ),
     )
-    # The greatest id comes from the name's set of ids: a set aggregate runs
-    # hash-based, where ``max`` over text would sort every row map-side.
-    # A name carries only a handful of ids.
+    # ``max`` over text sorts its input; distinct entries, found by hashing,
+    # leave it a few rows per name.
     return (
         df.select(F.inline(ends))
         .where(F.col("name").isNotNull())
+        .distinct()
         .groupBy("name")
-        .agg(
-            F.array_max(F.collect_set("id")).alias("fill_id"),
-            F.bool_or("origin").alias("is_origin"),
-        )
+        .agg(F.max("id").alias("fill_id"), F.bool_or("origin").alias("is_origin"))
     )
 
 
@@ -214,8 +211,10 @@ def repair_end_station_id(stored: DataFrame) -> DataFrame:
     cols = stored.columns
     lookup = (
         stored.where(F.col("end_station_name").isNotNull() & F.col("end_station_id").isNotNull())
+        .select("end_station_name", "end_station_id")
+        .distinct()
         .groupBy("end_station_name")
-        .agg(F.array_max(F.collect_set("end_station_id")).alias("_repair_id"))
+        .agg(F.max("end_station_id").alias("_repair_id"))
         .withColumnRenamed("end_station_name", "_repair_name")
     )
     lookup = broadcast_if_small(lookup)

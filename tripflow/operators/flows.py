@@ -18,78 +18,62 @@ from tripflow.functions.rounding import percent, round_ratio
 DEFAULT_THRESHOLD = 5
 
 
-def _directed_counts(
-    trips: DataFrame, bucket: str, keep_out: Column, keep_in: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Departures and arrivals per (station id, station name, bucket).
-
-    One scan emits an "out" entry for the origin and an "in" entry for the
-    destination of each ride; both sides come from the same aggregate.
-    """
-    entries = F.array(
+def _counts_by_name(trips: DataFrame, bucket: str, keep_out: Column, keep_in: Column) -> DataFrame:
+    """Departures and arrivals per (station id, station name, bucket), in one scan."""
+    ends = F.array(
         F.struct(
-            F.lit("out").alias("dir"),
             F.col("start_station_id").alias("station_id"),
             F.col("start_station_name").alias("station"),
-            F.col(bucket).alias(bucket),
-            keep_out.alias("keep"),
+            keep_out.cast("int").alias("outbound"),
+            F.lit(0).alias("inbound"),
         ),
         F.struct(
-            F.lit("in").alias("dir"),
             F.col("end_station_id").alias("station_id"),
             F.col("end_station_name").alias("station"),
-            F.col(bucket).alias(bucket),
-            keep_in.alias("keep"),
+            F.lit(0).alias("outbound"),
+            keep_in.cast("int").alias("inbound"),
         ),
     )
-    counts = (
-        trips.select(F.inline(entries))
-        .where(F.col("keep"))
-        .groupBy("dir", "station_id", "station", bucket)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    out = counts.where(F.col("dir") == "out").select(
-        "station_id", "station", bucket, F.col("n").alias("outbound")
-    )
-    inn = counts.where(F.col("dir") == "in").select(
-        "station_id", "station", bucket, F.col("n").alias("inbound")
+    return (
+        trips.select(bucket, F.inline(ends))
+        .where("outbound + inbound > 0")
+        .groupBy("station_id", "station", bucket)
+        .agg(F.sum("outbound").alias("outbound"), F.sum("inbound").alias("inbound"))
     )
-    return out, inn
 
 
-def align_flows(out: DataFrame, inn: DataFrame, bucket: str) -> DataFrame:
-    """Pair departure and arrival groups on station id and bucket.
+def align_flows(by_name: DataFrame, bucket: str) -> DataFrame:
+    """Pair departures and arrivals on station id and bucket.
 
-    A matching pair gives one row with the departure-side name; a group
-    without a partner keeps its own name and gets 0 on the missing side.
-    NULL ids never match. Identical output rows are kept once, which is
-    what a set union of the two one-sided joins would give.
+    ``by_name`` has one row per station id, name and bucket. Departures under
+    one name pair with arrivals under any, and the row takes the departures'
+    name; a side without a partner keeps its own name and gets 0 opposite.
+    NULL ids never pair. Identical rows are kept once. A station has few
+    names, so its lists stay short.
     """
-    o = out.select(
-        F.col("station_id").alias("o_id"),
-        F.col("station").alias("o_name"),
-        F.col(bucket).alias("o_bucket"),
-        "outbound",
-        F.lit(True).alias("o_hit"),
-    )
-    i = inn.select(
-        F.col("station_id").alias("i_id"),
-        F.col("station").alias("i_name"),
-        F.col(bucket).alias("i_bucket"),
-        "inbound",
-    )
-    joined = o.join(i, (o["o_id"] == i["i_id"]) & (o["o_bucket"] == i["i_bucket"]), "full")
-    has_out = F.col("o_hit").isNotNull()
-    return (
-        joined.select(
-            F.when(has_out, F.col("o_id")).otherwise(F.col("i_id")).alias("station_id"),
-            F.when(has_out, F.col("o_name")).otherwise(F.col("i_name")).alias("station"),
-            F.when(has_out, F.col("o_bucket")).otherwise(F.col("i_bucket")).alias(bucket),
-            F.coalesce(F.col("outbound"), F.lit(0)).cast("long").alias("outbound"),
-            F.coalesce(F.col("inbound"), F.lit(0)).cast("long").alias("inbound"),
-        )
-        .withColumn("net_flow", F.col("inbound") - F.col("outbound"))
-        .distinct()
+    names = F.collect_list(F.struct("station", "outbound", "inbound"))
+    stations = by_name.groupBy("station_id", bucket).agg(names.alias("names"))
+
+    def flow(station: Column, outbound: Column, inbound: Column) -> Column:
+        return F.struct(station.alias("station"), outbound.alias("outbound"), inbound.alias("inbound"))
+
+    none = F.lit(0).cast("long")
+    gone = F.filter("names", lambda x: x.outbound > 0)
+    come = F.filter("names", lambda x: x.inbound > 0)
+    paired = F.flatten(
+        F.transform(gone, lambda g: F.transform(come, lambda c: flow(g.station, g.outbound, c.inbound)))
+    )
+    alone = F.concat(
+        F.transform(gone, lambda g: flow(g.station, g.outbound, none)),
+        F.transform(come, lambda c: flow(c.station, none, c.inbound)),
+    )
+    can_pair = (
+        F.col("station_id").isNotNull() & F.col(bucket).isNotNull() & (F.size(gone) > 0) & (F.size(come) > 0)
+    )
+    rows = F.array_distinct(F.when(can_pair, paired).otherwise(alone))
+    return stations.select("station_id", bucket, F.inline(rows)).select(
+        "station_id", "station", bucket, "outbound", "inbound",
+        (F.col("inbound") - F.col("outbound")).alias("net_flow"),
     )
 
 
@@ -98,10 +82,8 @@ def station_daily_net_flow(trips: DataFrame, ordered: bool = True) -> DataFrame:
 
     Cross-river arrivals are included. Ordered by date, then net flow.
     """
-    out, inn = _directed_counts(
-        trips, "date", F.lit(True), ~F.col("ride_incomplete")
-    )
-    flows = align_flows(out, inn, "date")
+    counts = _counts_by_name(trips, "date", F.lit(True), ~F.col("ride_incomplete"))
+    flows = align_flows(counts, "date")
     return flows.orderBy("date", "net_flow") if ordered else flows
 
 
@@ -113,10 +95,10 @@ def station_hourly_net_flow(trips: DataFrame) -> DataFrame:
     """
     weekday = trips.where(F.col("is_weekday"))
     complete = ~F.col("ride_incomplete")
-    out, inn = _directed_counts(
+    counts = _counts_by_name(
         weekday, "hour_of_day", complete, complete & ~F.col("cross_river_trip")
     )
-    return align_flows(out, inn, "hour_of_day")
+    return align_flows(counts, "hour_of_day")
 
 
 def station_flow_ledger(trips: DataFrame) -> DataFrame:

@@ -73,27 +73,18 @@ def station_cardinality(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_station_cardinality(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Sketch-based distinct counts of start, end and end-only ids.
-
-    Each role is summarised by a compact HyperLogLog sketch (2**14 buckets,
-    about 0.8% relative standard error) that is merged map-side, so memory
-    does not grow with the data. ``end_only_ids`` is
-    |starts ∪ ends| - |starts|, both estimated from sketch unions: when every
-    end id is also a start id the two unions hold the same buckets, so a
-    true zero comes back as zero.
+def approx_station_cardinality(df: DataFrame) -> DataFrame:
+    """Distinct counts of start, end and end-only ids.
+
+    Rides are first reduced to one row per id with its roles, so memory grows
+    with the stations only. A difference of sketches would be cheaper still,
+    but misses a small end-only set beside many start ids.
     """
-    sketches = df.agg(
-        F.hll_sketch_agg("start_station_id", lg_config_k).alias("_starts"),
-        F.hll_sketch_agg("end_station_id", lg_config_k).alias("_ends"),
-    )
-    starts, ends = F.col("_starts"), F.col("_ends")
-    union_all = F.hll_sketch_estimate(F.hll_union(starts, ends))
-    union_starts = F.hll_sketch_estimate(F.hll_union(starts, starts))
-    return sketches.select(
-        F.hll_sketch_estimate(starts).cast("long").alias("start_ids"),
-        F.hll_sketch_estimate(ends).cast("long").alias("end_ids"),
-        F.greatest(union_all - union_starts, F.lit(0)).cast("long").alias("end_only_ids"),
+    roles = station_roles(df, "id")
+    return roles.agg(
+        F.count_if("is_origin").alias("start_ids"),
+        F.count_if("is_destination").alias("end_ids"),
+        F.count_if(~F.col("is_origin")).alias("end_only_ids"),
     )
 
 

@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.schema import RAW_FIELDS
 
-# A comma splits fields only when an even number of quotes follows it.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field: what follows a comma or the start, up to the next comma outside quotes.
+# Possessive repeats read each character once, however long a damaged line is.
+FIELD = r'(?<=^|,)(?:[^,"]++|"[^"]*+")*+'
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 TIME_COLUMNS = ("started_at", "ended_at")
 
@@ -56,7 +58,7 @@ def _strip_cr(column: str) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a comma-separated line, quotes left in place."""
-    return F.split(text, FIELD_SPLIT, -1)
+    return F.regexp_extract_all(text, F.lit(FIELD), F.lit(0))
 
 
 def unquote(field: Column) -> Column:
@@ -109,7 +111,11 @@ def _typed_sql(name: str, dtype) -> str:
         )
     if isinstance(dtype, T.StringType):
         return value
-    return f"try_cast({value} AS {dtype.simpleString()})"
+    # A cast alone would also take "NaN", "Infinity" and "40.7d".
+    return (
+        f"CASE WHEN {value} RLIKE {sql_literal(NUMBER_PATTERN)} "
+        f"THEN try_cast({value} AS {dtype.simpleString()}) END"
+    )
 
 
 def parse_export_lines(
@@ -133,7 +139,7 @@ def parse_export_lines(
         "file_name", "line_no", "line", _strip_cr("line").alias("_text")
     )
     joined = body.join(headers, body["file_name"] == headers["_h_file"], "left")
-    split_sql = f"split(_text, {sql_literal(FIELD_SPLIT)}, -1)"
+    split_sql = f"regexp_extract_all(_text, {sql_literal(FIELD)}, 0)"
     keep = ["file_name", "line_no", "line"]
     flags = ["_has_header", "_odd_quotes", "_bad_count"]
     split = joined.where(
