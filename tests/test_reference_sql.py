@@ -63,6 +63,11 @@ CASES = {
     "export_station_dimensions": (
         monthly.export_station_dimensions, monthly.EXPORT_STATION_DIMENSIONS_SQL),
     "replace_trip_table_jdbc": (monthly.replace_trip_table_jdbc, monthly.REPLACE_TRIP_TABLE_JDBC_SQL),
+    "scan_trip_table": (monthly.scan_trip_table, monthly.SCAN_TRIP_TABLE_SQL),
+    "monthly_load_report": (monthly.monthly_load_report, monthly.MONTHLY_LOAD_REPORT_SQL),
+    "station_opening_stock": (monthly.station_opening_stock, monthly.STATION_OPENING_STOCK_SQL),
+    "station_imbalance_change": (monthly.station_imbalance_change, monthly.STATION_IMBALANCE_CHANGE_SQL),
+    "origin_destination_flows": (reports.origin_destination_flows, reports.ORIGIN_DESTINATION_FLOWS_SQL),
     "repair_stored_end_ids": (monthly.repair_stored_end_ids, monthly.REPAIR_STORED_END_IDS_SQL),
 }
 

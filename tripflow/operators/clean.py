@@ -30,10 +30,16 @@ DEFAULT_CUTOFF_MIN = 120.0
 # --- row-local steps -------------------------------------------------------
 
 def parse_timestamps(df: DataFrame, columns=("started_at", "ended_at")) -> DataFrame:
-    """Turn text times into wall-clock timestamps; malformed text is an error."""
+    """Turn text times into wall-clock timestamps.
+
+    Text that is no existing time is an error, whatever the session's ANSI setting.
+    """
     out = df
     for name in columns:
-        out = out.withColumn(name, F.to_timestamp_ntz(F.col(name)))
+        text = F.col(name)
+        time = text.try_cast("timestamp_ntz")
+        error = F.raise_error(F.concat(F.lit(f"{name} is no time: "), text))
+        out = out.withColumn(name, F.when(text.isNotNull() & time.isNull(), error).otherwise(time))
     return out
 
 

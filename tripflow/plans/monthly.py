@@ -7,12 +7,13 @@ they stored, read back, so a caller sees exactly the persisted rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import clean, flows, riders, stations
+from tripflow.operators import balances, clean, flows, riders, stations
 from tripflow.operators.clean import (
     DEFAULT_CUTOFF_MIN,
     DEFAULT_MONTH,
@@ -24,11 +25,15 @@ from tripflow.operators.sizing import broadcast_if_small
 from tripflow.plans import sqltext as q
 from tripflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, STATION_DIM_COLUMNS
 from tripflow.session import shared_dir
+from tripflow.sources.catalog import store_named_table
 from tripflow.sources.csv_files import CSV_OPTIONS, read_clean_csv, write_trips_csv
 from tripflow.sources.jdbc import DEFAULT_BATCH_SIZE, read_jdbc_table, write_jdbc_table
 from tripflow.sources.tables import read_rides, read_trip_store
 
+log = logging.getLogger(__name__)
+
 TRIP_TABLE = "trip_data"
+STORED_TRIPS = "stored_trips"
 
 
 @dataclass
@@ -50,9 +55,9 @@ def load_report(
         names = broadcast_if_small(station_names(filter_month(raw, month)))
     missing = F.col("end_station_name").isNotNull() & F.col("end_station_id").isNull()
     return attach_station_names(raw, names).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(~kept).alias("out_of_month_rows"),
-        F.count_if(kept).alias("kept_rows"),
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(~kept).alias("out_of_month_rows_dropped"),
+        F.count_if(kept).alias("rows_kept"),
         F.count_if(kept & missing & F.col("_fill_id").isNotNull()).alias("end_ids_recovered"),
     )
 
@@ -93,6 +98,11 @@ def load_monthly_trips(
     return store_clean_trips(read_rides(spark, data_dir), out, month).table
 
 
+def monthly_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the monthly load reads, drops, keeps and repairs, without storing the trips."""
+    return load_report(read_rides(spark, data_dir))
+
+
 def read_clean_export(spark: SparkSession, csv_path: str) -> DataFrame:
     """The clean CSV export read back with the stored table's types."""
     return read_clean_csv(spark, csv_path, CLEAN_SCHEMA)
@@ -117,6 +127,20 @@ def rider_segment_summary_from_raw(spark: SparkSession, data_dir: str) -> DataFr
     return riders.rider_segment_summary(_clean_rides(spark, data_dir))
 
 
+def station_opening_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw month to the bikes each station needs at the start, and when it is lowest."""
+    return balances.station_opening_stock(_clean_rides(spark, data_dir))
+
+
+def station_imbalance_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored month's station imbalance against the new raw month's."""
+    stored = clean.repair_end_station_id(read_trip_store(spark, data_dir))
+    return balances.station_imbalance_change(
+        flows.station_imbalance(stored, ordered=False),
+        flows.station_imbalance(_clean_rides(spark, data_dir), ordered=False),
+    )
+
+
 STATION_DIM_SCHEMA = "station_id string, station_name string, lat double, lng double, region string"
 
 
@@ -191,15 +215,24 @@ def replace_trip_table_jdbc(
     return stored
 
 
+def scan_trip_table(spark: SparkSession, data_dir: str, table: str = STORED_TRIPS) -> DataFrame:
+    """Keep the stored trips as a catalog table, log its row count and read it by name."""
+    trips = store_named_table(read_trip_store(spark, data_dir), table)
+    log.info("%s: %d rows", table, trips.count())
+    return trips
+
+
+def repair_trip_table(spark: SparkSession, table: str) -> DataFrame:
+    """Fill missing end ids of a catalog table from its own arrivals, in that table."""
+    return store_named_table(clean.repair_end_station_id(spark.table(table)), table)
+
+
 def repair_stored_end_ids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, table: str = STORED_TRIPS
 ) -> DataFrame:
-    """Fill missing end ids of the stored table from its own arrivals and store it."""
-    out = output_dir or shared_dir(spark, "repair_stored_end_ids")
-    path = f"{out}/{TRIP_TABLE}"
-    stored = read_trip_store(spark, data_dir)
-    clean.repair_end_station_id(stored).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*stored.columns)
+    """Keep the stored trips as a catalog table and repair its end ids there."""
+    store_named_table(read_trip_store(spark, data_dir), table)
+    return repair_trip_table(spark, table)
 
 
 # The eight rebalancing and rider reports, by output name. Written tables
@@ -261,3 +294,43 @@ REPAIR_STORED_END_IDS_SQL = """WITH fix AS (
   WHERE end_station_name IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1)
 SELECT t.* REPLACE (coalesce(t.end_station_id, fix.repair_id) AS end_station_id)
 FROM trip_store t LEFT JOIN fix ON t.end_station_name = fix.name"""
+
+SCAN_TRIP_TABLE_SQL = "SELECT * FROM trip_store"
+
+MONTHLY_LOAD_REPORT_SQL = """WITH kept AS (SELECT * FROM rides WHERE month(started_at) = 9),
+known AS (SELECT start_station_name AS name FROM kept WHERE start_station_id IS NOT NULL
+  UNION SELECT end_station_name FROM kept WHERE end_station_id IS NOT NULL)
+SELECT (SELECT count(*) FROM rides) AS rows_read,
+  (SELECT count(*) FROM rides) - (SELECT count(*) FROM kept) AS out_of_month_rows_dropped,
+  (SELECT count(*) FROM kept) AS rows_kept,
+  (SELECT count(*) FROM kept SEMI JOIN known ON end_station_name = name
+   WHERE end_station_id IS NULL) AS end_ids_recovered"""
+
+STATION_OPENING_STOCK_SQL = f"""WITH {q.FROM_RAW},
+events AS (
+  SELECT start_station_id AS id, started_at AS moment, 1 AS gone, 0 AS come FROM trips WHERE NOT ride_incomplete
+  UNION ALL
+  SELECT end_station_id, ended_at, 0, 1 FROM trips WHERE NOT ride_incomplete AND NOT cross_river_trip
+),
+levels AS (
+  SELECT *, sum(come - gone) OVER (PARTITION BY id ORDER BY moment) AS level FROM events WHERE id IS NOT NULL
+),
+lows AS (SELECT *, min(level) OVER (PARTITION BY id) AS lowest FROM levels)
+SELECT id AS station_id, CAST(sum(gone) AS BIGINT) AS departures, CAST(sum(come) AS BIGINT) AS arrivals,
+  CAST(sum(come - gone) AS BIGINT) AS net_flow,
+  CAST(greatest(0, -min(lowest)) AS BIGINT) AS opening_bikes_needed,
+  min(moment) FILTER (level = lowest AND lowest < 0) AS lowest_at
+FROM lows GROUP BY id"""
+
+STATION_IMBALANCE_CHANGE_SQL = f"""WITH old AS ({q.imbalance_sql(f"trips AS ({REPAIR_STORED_END_IDS_SQL})")}),
+new AS ({q.imbalance_sql(q.FROM_RAW)})
+SELECT CASE WHEN new.days_observed IS NULL THEN old.station_id ELSE new.station_id END AS station_id,
+  CASE WHEN new.days_observed IS NULL THEN old.station ELSE new.station END AS station,
+  old.avg_daily_net_flow AS previous_avg_daily_net_flow,
+  new.avg_daily_net_flow AS current_avg_daily_net_flow,
+  round(new.avg_daily_net_flow - old.avg_daily_net_flow, 2) AS change,
+  old.station_type AS previous_station_type, new.station_type AS current_station_type,
+  coalesce(new.station_type, 'Balanced') != 'Balanced'
+    AND new.station_type IS DISTINCT FROM old.station_type AS newly_chronic
+FROM old FULL JOIN new ON old.station_id IS NOT DISTINCT FROM new.station_id
+  AND old.station IS NOT DISTINCT FROM new.station"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import clean, dashboard, flows, peek, profile, riders, stations
+from tripflow.operators import balances, clean, dashboard, flows, peek, profile, riders, stations
 from tripflow.plans import sqltext as q
 from tripflow.sources.tables import read_trip_store
 
@@ -18,6 +18,11 @@ def station_daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.station_daily_net_flow(read_trip_store(spark, data_dir))
 
 
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides between each pair of stations beside those that came back."""
+    return balances.origin_destination_flows(read_trip_store(spark, data_dir))
+
+
 def station_flow_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net flow per station from departures and same-side arrivals."""
     return flows.station_flow_ledger(read_trip_store(spark, data_dir))
@@ -128,6 +133,16 @@ def segment_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATION_DAILY_NET_FLOW_SQL = q.daily_flow_sql(q.STORED)
 
+ORIGIN_DESTINATION_FLOWS_SQL = f"""WITH pairs AS (
+  SELECT start_station_id AS a, end_station_id AS b, count(*) AS rides,
+    count_if(member_casual = 'member') AS member_rides,
+    {q.mean('duration_min', 'NOT duration_outlier', 1)} AS avg_duration_min
+  FROM trip_store
+  WHERE NOT ride_incomplete AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL)
+SELECT p.a AS start_station_id, p.b AS end_station_id, p.rides, p.member_rides, p.avg_duration_min,
+  coalesce(back.rides, 0) AS return_rides, p.rides - coalesce(back.rides, 0) AS net_rides
+FROM pairs p LEFT JOIN pairs back ON p.a = back.b AND p.b = back.a"""
+
 STATION_FLOW_LEDGER_SQL = f"WITH {q.STORED},{q.ledger_ctes()}\nSELECT * FROM daily"
 
 STATION_IMBALANCE_SQL = q.imbalance_sql(q.STORED)
