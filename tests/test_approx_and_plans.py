@@ -91,9 +91,9 @@ def test_load_writes_table_csv_and_report(spark):
     assert sorted(spark_rows(back), key=str) == sorted(spark_rows(stored), key=str)
     report = result.report.first()
     audit = raw_trips.quality_audit(spark, data_dir("odd")).first()
-    assert report.out_of_month_rows == audit.out_of_month_rows
+    assert report.out_of_month_rows_dropped == audit.out_of_month_rows
     kept = stored.count()
-    assert report.kept_rows == kept
+    assert report.rows_kept == kept
     backfill = raw_trips.backfill_audit(spark, data_dir("odd")).first()
     assert report.end_ids_recovered == backfill.recovered
     again = monthly.store_clean_trips(raw, out).table
