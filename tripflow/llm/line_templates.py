@@ -6,8 +6,10 @@ each position keeps its most common word if half of the lines have it; the other
 are variable too. A line belongs to the leaf's template when most of its words are
 the template's. Templates found in many documents are boilerplate.
 
-The first document with a template keeps its line, so no text is lost altogether.
-A document that mostly consists of recurring lines is a copy of others rather than
+Copies of a text don't make its lines recur: near-duplicate documents count as one,
+and a line is kept or dropped alike in all of them, so that they stay near-duplicates.
+The first document with a template keeps its line, and so do its copies: no text is
+lost altogether. A document that mostly consists of recurring lines is a copy of others rather than
 a text with boilerplate in it; it is left whole, for document deduplication.
 """
 
@@ -22,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.minhash import near_duplicates
 from tripflow.llm.staging import MAX_BROADCAST_IDS, Staging, broadcast_ids
 
 LEADING_WORDS = 3
@@ -111,6 +114,20 @@ def _templates(lines: DataFrame, staging: Staging) -> DataFrame:
     return leaves.where("variants = 1").select("leaf", "template").union(voted)
 
 
+def _copy_groups(docs: DataFrame, lines: DataFrame, staging: Staging) -> DataFrame:
+    """``row_key`` and ``group`` (equal for near-duplicates) of the documents with ``lines``.
+
+    Others needn't be compared: they lose no line, and a copy that loses a line
+    which they don't have only becomes more like them.
+    """
+    holders = staging.table(lines.select("row_key").distinct(), "holders")
+    texts = docs.join(broadcast_ids(holders), "row_key", "left_semi")
+    groups = near_duplicates(texts, "row_key").select(
+        F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")
+    )
+    return staging.table(groups.distinct(), "copy-groups")
+
+
 def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
     """``row_key`` and ``dropped``: numbers of the lines to drop, from 0."""
     lines = staging.table(parsed_lines(docs), "lines")
@@ -128,15 +145,21 @@ def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
         matching.select("row_key", "doc_id", "line_no", "leaf", "new_in_doc", F.size("words").alias("n_words")),
         "matching-lines",
     )
-    recurring = matching.groupBy("leaf").agg(
-        F.countDistinct("row_key").alias("documents"), F.max("n_words").alias("n_words"),
-        F.min(F.struct("doc_id", "row_key")).alias("first"),
-    ).where(_enough("documents")).select("leaf", F.col("first.row_key").alias("first_key"))
-    found = matching.join(broadcast_ids(staging.table(recurring, "recurring-leaves")), "leaf")
+    common = matching.groupBy("leaf").agg(
+        F.countDistinct("row_key").alias("documents"), F.max("n_words").alias("n_words")
+    ).where(_enough("documents")).select("leaf")
+    common = broadcast_ids(staging.table(common, "common-leaves"))
+    found = staging.table(matching.join(common, "leaf", "left_semi"), "common-lines")
+    found = found.join(broadcast_ids(_copy_groups(docs, found, staging)), "row_key")
+    recurring = found.groupBy("leaf").agg(
+        F.countDistinct("group").alias("documents"), F.max("n_words").alias("n_words"),
+        F.min(F.struct("doc_id", "row_key", "group")).alias("first"),
+    ).where(_enough("documents")).select("leaf", F.col("first.group").alias("first_group"))
+    found = found.join(broadcast_ids(staging.table(recurring, "recurring-leaves")), "leaf")
     sizes = lines.groupBy("row_key").agg(F.sum(F.size("words")).alias("all_words"))
     per_document = found.groupBy("row_key").agg(
         F.sum("n_words").alias("recurring_words"),
-        F.collect_set(F.when(F.col("row_key") != F.col("first_key"), F.col("line_no"))).alias("dropped"),
+        F.collect_set(F.when(F.col("group") != F.col("first_group"), F.col("line_no"))).alias("dropped"),
     )
     return per_document.join(sizes, "row_key").where(
         (F.col("recurring_words") < COPY_SHARE * F.col("all_words")) & (F.size("dropped") > 0)
@@ -157,7 +180,8 @@ def drop_recurring_lines(
     keyed = docs.select(key.alias("row_key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = staging.table(recurring_lines(keyed, staging), "dropped")
     staging.drop(
-        "lines", "busy-leaves", "shared-lines", "variants", "leaves", "matching-lines", "recurring-leaves"
+        "lines", "busy-leaves", "shared-lines", "variants", "leaves", "matching-lines", "common-leaves",
+        "common-lines", "holders", "copy-groups", "recurring-leaves",
     )
     numbers = found.agg(F.count("*") + F.coalesce(F.sum(F.size("dropped")), F.lit(0))).first()[0]
     found = found.select(F.col("row_key").alias("_row_key"), F.col("dropped").alias("_dropped"))
