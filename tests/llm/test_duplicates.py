@@ -78,6 +78,19 @@ def test_vectors_find_nine_in_ten_links_and_none_below(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(600, 605))
 
 
+def test_vectors_of_one_large_group_are_linked(spark):
+    rng = np.random.default_rng(4)
+    near = rng.normal(size=64) + 0.3 * rng.normal(size=(6000, 64))
+    vectors = np.concatenate([near, rng.normal(size=(12000, 64))])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    links = {r.vec_id: r.n_links for r in found.collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert all(links[i] <= n for i, n in enumerate(true))
+    assert sum(links.values()) >= 0.95 * true.sum() > 0
+
+
 def test_components_of_chain_star_and_repeats(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(5, 5), (12, 11)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long"), Staging(spark, "chain"), "c").collect()

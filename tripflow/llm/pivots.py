@@ -1,10 +1,12 @@
 """Near-duplicate vectors: a pivot-permutation index, then exact cosines.
 
-A bounded sample of the vectors serves as pivots. Each vector is described by
-its nearest pivots in order, and filed in the inverted lists of the first of
-them. Two similar vectors see nearly the same pivots around them, so pairs are
-looked for within a list only, kept when they share at least ``MIN_SHARED``
-pivots, and confirmed by their cosine in double precision.
+Vectors from a bounded sample serve as pivots, no two of them close together:
+otherwise a large group of near copies would fill with pivots, and the noise
+between its members would decide which of them each one is near to. Each vector
+is described by its nearest pivots in order, and filed in the inverted lists of
+the first of them. Two similar vectors see nearly the same pivots around them, so
+pairs are looked for within a list only, kept when they share at least
+``MIN_SHARED`` pivots, and confirmed by their cosine in double precision.
 
 A long list is split into blocks, and each pair of blocks is compared as one
 matrix product in its own group: no list, however popular, has to fit one task.
@@ -29,6 +31,11 @@ MIN_COSINE = 0.9
 VECTORS_PER_PIVOT = 100
 MIN_PIVOTS = 32
 MAX_PIVOTS = 2048
+# Pivots are chosen among so many times their number.
+SAMPLED_PER_PIVOT = 4
+# Two pivots' cosine is lower than that of near-duplicates by the first of these,
+# or by a later one where all vectors are so much alike that few pivots remain.
+PIVOT_MARGINS = (0.2, 0.1, 0.05)
 NEAREST = 8
 MIN_SHARED = 2
 BLOCK = 1024
@@ -47,6 +54,30 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _apart(units: np.ndarray, max_cosine: float) -> np.ndarray:
+    """The unit vectors, in order, without those too close to an earlier one that stays."""
+    kept = units[:0]
+    for start in range(0, len(units), BLOCK):
+        part = units[start : start + BLOCK]
+        part = part[(part @ kept.T <= max_cosine).all(axis=1)]
+        close = part @ part.T > max_cosine
+        chosen: list[int] = []
+        for i in range(len(part)):
+            if not close[i, chosen].any():
+                chosen.append(i)
+        kept = np.concatenate([kept, part[chosen]])
+    return kept
+
+
+def choose_pivots(units: np.ndarray, wanted: int, min_cosine: float) -> np.ndarray:
+    """Up to ``wanted`` of the unit vectors, none of them near another."""
+    for margin in PIVOT_MARGINS:
+        pivots = _apart(units, min_cosine - margin)
+        if 2 * len(pivots) >= wanted:
+            break
+    return pivots[:wanted]
+
+
 def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """``vec_id``, its unit ``vector`` and the numbers of its ``nearest`` pivots."""
 
@@ -123,8 +154,8 @@ def near_duplicate_vectors(
             F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"),
         )
     wanted = min(max_pivots, max(MIN_PIVOTS, total // VECTORS_PER_PIVOT))
-    sample = good.orderBy(F.xxhash64("vec_id")).limit(wanted).select("vector").toPandas()
-    pivots = np.unique(_unit(np.stack(sample["vector"].to_numpy())), axis=0)
+    sample = good.orderBy(F.xxhash64("vec_id")).limit(SAMPLED_PER_PIVOT * wanted).select("vector").toPandas()
+    pivots = choose_pivots(_unit(np.stack(sample["vector"].to_numpy())), wanted, min_cosine)
     n_pivots, nearest = len(pivots), min(nearest, len(pivots))
     min_shared = min(min_shared, nearest)
 
