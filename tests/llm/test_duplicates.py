@@ -112,3 +112,15 @@ def test_recurring_lines_go_but_first_and_own_lines_stay(spark):
     assert rows[9].text == f"{own[9]}\n{own[9][::-1]}"
     assert [rows[i].text for i in range(10, 14)] == texts[10:]
     assert drop_recurring_lines(docs.where("false")).count() == 0
+
+
+def test_recurring_lines_go_from_short_documents_too(spark):
+    rng = random.Random(5)
+
+    def line(size):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(size))
+
+    passage, own = line(60), [line(40) for _ in range(3)]
+    docs = spark.createDataFrame([(i, f"{t}\n{passage}") for i, t in enumerate(own)], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert rows == {0: f"{own[0]}\n{passage}", 1: own[1], 2: own[2]}

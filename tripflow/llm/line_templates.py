@@ -9,8 +9,7 @@ the template's. Templates found in many documents are boilerplate.
 Copies of a text don't make its lines recur: near-duplicate documents count as one,
 and a line is kept or dropped alike in all of them, so that they stay near-duplicates.
 The first document with a template keeps its line, and so do its copies: no text is
-lost altogether. A document that mostly consists of recurring lines is a copy of others rather than
-a text with boilerplate in it; it is left whole, for document deduplication.
+lost altogether. All others lose it, whatever share of their text it is.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ MIN_DOCUMENTS = 5
 # A line of so many words is no coincidence: two documents are enough.
 LONG_LINE_WORDS = 50
 MIN_MATCH = 0.7
-COPY_SHARE = 0.6
 VARIABLE = b"<*>"
 
 
@@ -142,7 +140,7 @@ def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
     )
     matching = shared.join(_templates(shared, staging), "leaf").where(alike >= MIN_MATCH * F.size("words"))
     matching = staging.table(
-        matching.select("row_key", "doc_id", "line_no", "leaf", "new_in_doc", F.size("words").alias("n_words")),
+        matching.select("row_key", "doc_id", "line_no", "leaf", F.size("words").alias("n_words")),
         "matching-lines",
     )
     common = matching.groupBy("leaf").agg(
@@ -156,14 +154,9 @@ def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
         F.min(F.struct("doc_id", "row_key", "group")).alias("first"),
     ).where(_enough("documents")).select("leaf", F.col("first.group").alias("first_group"))
     found = found.join(broadcast_ids(staging.table(recurring, "recurring-leaves")), "leaf")
-    sizes = lines.groupBy("row_key").agg(F.sum(F.size("words")).alias("all_words"))
-    per_document = found.groupBy("row_key").agg(
-        F.sum("n_words").alias("recurring_words"),
-        F.collect_set(F.when(F.col("group") != F.col("first_group"), F.col("line_no"))).alias("dropped"),
+    return found.where("group != first_group").groupBy("row_key").agg(
+        F.array_sort(F.collect_set("line_no")).alias("dropped")
     )
-    return per_document.join(sizes, "row_key").where(
-        (F.col("recurring_words") < COPY_SHARE * F.col("all_words")) & (F.size("dropped") > 0)
-    ).select("row_key", F.array_sort("dropped").alias("dropped"))
 
 
 def drop_recurring_lines(
