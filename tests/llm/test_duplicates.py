@@ -124,3 +124,18 @@ def test_recurring_lines_go_from_short_documents_too(spark):
     docs = spark.createDataFrame([(i, f"{t}\n{passage}") for i, t in enumerate(own)], "doc_id long, text string")
     rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
     assert rows == {0: f"{own[0]}\n{passage}", 1: own[1], 2: own[2]}
+
+
+def test_recurring_lines_with_equal_openings_and_lengths_go(spark):
+    rng = random.Random(6)
+
+    def line(size):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(size))
+
+    own = [line(40) for _ in range(19)]
+    shared = [f"all rights reserved {line(9)}" for _ in range(3)]
+    texts = [f"{own[i]}\n{shared[i % 3]}" for i in range(18)]
+    texts.append(f"{own[18]}\n{shared[1].rsplit(' ', 1)[0]} otherwise")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert rows == {i: texts[i] if i < 3 else own[i] for i in range(19)}

@@ -4,7 +4,9 @@ Lines are filed in a tree of fixed depth: by their number of words, then by thei
 first words. Words with digits are variable fields from the start. Within a leaf,
 each position keeps its most common word if half of the lines have it; the others
 are variable too. A line belongs to the leaf's template when most of its words are
-the template's. Templates found in many documents are boilerplate.
+the template's. Among the lines left over, each one that many documents repeat is a
+template as well, and those that fit none of these vote for a last one. Templates
+found in many documents are boilerplate.
 
 Copies of a text don't make its lines recur: near-duplicate documents count as one,
 and a line is kept or dropped alike in all of them, so that they stay near-duplicates.
@@ -86,16 +88,74 @@ def _enough(documents: str) -> F.Column:
     return (F.col(documents) >= MIN_DOCUMENTS) | long_line
 
 
-def _templates(lines: DataFrame, staging: Staging) -> DataFrame:
+def _busy_leaves(lines: DataFrame) -> DataFrame:
+    """Leaves with lines of enough documents."""
+    counted = lines.groupBy("leaf").agg(
+        F.sum(F.col("new_in_doc").cast("int")).alias("documents"), F.max(F.size("words")).alias("n_words")
+    )
+    return counted.where(_enough("documents")).select("leaf")
+
+
+def _alike(template: str) -> F.Column:
+    """How many of a line's words are the template's."""
+    return F.aggregate(
+        F.zip_with("words", template, lambda word, common: (word == common).cast("int")),
+        F.lit(0), lambda total, same: total + F.coalesce(same, F.lit(0)),
+    )
+
+
+def _fits(template: str) -> F.Column:
+    return _alike(template) >= MIN_MATCH * F.size("words")
+
+
+def _parts() -> F.Column:
+    """Hashes of a line's parts after its first words.
+
+    There is one part more than words that may differ, so two lines of a leaf that
+    are alike enough have a part in common.
+    """
+    size = F.size("words")
+    parts = size - F.ceil(MIN_MATCH * size) + 1
+    free = size - LEADING_WORDS
+
+    def part(number: F.Column) -> F.Column:
+        start, end = F.floor(number * free / parts), F.floor((number + 1) * free / parts)
+        return F.xxhash64(number, F.slice("words", (start + LEADING_WORDS + 1).cast("int"), (end - start).cast("int")))
+
+    return F.transform(F.sequence(F.lit(0).cast("bigint"), parts - 1), part)
+
+
+def _repeated_lines(lines: DataFrame, staging: Staging) -> DataFrame:
+    """``variant`` and ``template`` of the lines that are, or are like, one that
+    enough documents repeat; a template is named by its own variant.
+    """
+    variants = staging.table(
+        lines.groupBy("leaf", "variant").agg(
+            F.first("words").alias("words"), F.countDistinct("row_key").alias("documents")
+        ).withColumn("n_words", F.size("words")),
+        "other-variants",
+    )
+    parts = variants.select("leaf", "variant", "words", F.explode(_parts()).alias("part"))
+    repeated = variants.where(_enough("documents")).select(
+        "leaf", F.col("variant").alias("template"), F.col("words").alias("template_words"),
+        F.explode(_parts()).alias("part"),
+    )
+    near = parts.join(repeated, ["leaf", "part"]).where(_fits("template_words"))
+    return near.groupBy("variant").agg(
+        F.max(F.struct(_alike("template_words").alias("same"), "template")).alias("best")
+    ).select("variant", F.col("best.template").alias("template"))
+
+
+def _templates(lines: DataFrame, staging: Staging, name: str) -> DataFrame:
     """``leaf`` and ``template``: the common word of each position, NULL if variable.
 
     Most leaves hold one line only, again and again: that line is the template.
     """
     variants = staging.table(
-        lines.groupBy("leaf", "words").agg(F.count("*").alias("times")), "variants"
+        lines.groupBy("leaf", "words").agg(F.count("*").alias("times")), f"{name}-variants"
     )
     leaves = variants.groupBy("leaf").agg(F.count("*").alias("variants"), F.min("words").alias("template"))
-    leaves = staging.table(leaves, "leaves")
+    leaves = staging.table(leaves, f"{name}-leaves")
     mixed = broadcast_ids(leaves.where("variants > 1").select("leaf"))
     words = variants.join(mixed, "leaf", "left_semi").select(
         "leaf", "times", F.posexplode("words").alias("position", "word")
@@ -112,6 +172,23 @@ def _templates(lines: DataFrame, staging: Staging) -> DataFrame:
     return leaves.where("variants = 1").select("leaf", "template").union(voted)
 
 
+def _with_template(lines: DataFrame, staging: Staging) -> DataFrame:
+    """``row_key``, ``doc_id``, ``line_no``, ``n_words`` and ``template`` of the lines that have one."""
+    columns = ["row_key", "doc_id", "line_no", F.size("words").alias("n_words")]
+    voted = lines.join(_templates(lines, staging, "first"), "leaf")
+    first = voted.where(_fits("template")).select(*columns, F.col("leaf").alias("template"))
+
+    others = voted.where(~_fits("template")).drop("template")
+    others = staging.table(others.withColumn("variant", F.xxhash64("leaf", "words")), "other-lines")
+    repeated = broadcast_ids(staging.table(_repeated_lines(others, staging), "repeated-lines"))
+    second = others.join(repeated, "variant").select(*columns, "template")
+
+    rest = others.join(repeated, "variant", "left_anti")
+    rest = staging.table(rest.join(_busy_leaves(rest), "leaf", "left_semi").select(lines.columns), "last-lines")
+    last = rest.join(_templates(rest, staging, "last"), "leaf").where(_fits("template"))
+    return first.union(second).union(last.select(*columns, F.xxhash64("leaf").alias("template")))
+
+
 def _copy_groups(docs: DataFrame, lines: DataFrame, staging: Staging) -> DataFrame:
     """``row_key`` and ``group`` (equal for near-duplicates) of the documents with ``lines``.
 
@@ -129,31 +206,20 @@ def _copy_groups(docs: DataFrame, lines: DataFrame, staging: Staging) -> DataFra
 def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
     """``row_key`` and ``dropped``: numbers of the lines to drop, from 0."""
     lines = staging.table(parsed_lines(docs), "lines")
-    counted = lines.groupBy("leaf").agg(
-        F.sum(F.col("new_in_doc").cast("int")).alias("documents"), F.max(F.size("words")).alias("n_words")
-    )
-    busy = staging.table(counted.where(_enough("documents")).select("leaf"), "busy-leaves")
+    busy = staging.table(_busy_leaves(lines), "busy-leaves")
     shared = staging.table(lines.join(broadcast_ids(busy), "leaf", "left_semi"), "shared-lines")
-    alike = F.aggregate(
-        F.zip_with("words", "template", lambda word, common: (word == common).cast("int")),
-        F.lit(0), lambda total, same: total + F.coalesce(same, F.lit(0)),
-    )
-    matching = shared.join(_templates(shared, staging), "leaf").where(alike >= MIN_MATCH * F.size("words"))
-    matching = staging.table(
-        matching.select("row_key", "doc_id", "line_no", "leaf", F.size("words").alias("n_words")),
-        "matching-lines",
-    )
-    common = matching.groupBy("leaf").agg(
+    matching = staging.table(_with_template(shared, staging), "matching-lines")
+    common = matching.groupBy("template").agg(
         F.countDistinct("row_key").alias("documents"), F.max("n_words").alias("n_words")
-    ).where(_enough("documents")).select("leaf")
-    common = broadcast_ids(staging.table(common, "common-leaves"))
-    found = staging.table(matching.join(common, "leaf", "left_semi"), "common-lines")
+    ).where(_enough("documents")).select("template")
+    common = broadcast_ids(staging.table(common, "common-templates"))
+    found = staging.table(matching.join(common, "template", "left_semi"), "common-lines")
     found = found.join(broadcast_ids(_copy_groups(docs, found, staging)), "row_key")
-    recurring = found.groupBy("leaf").agg(
+    recurring = found.groupBy("template").agg(
         F.countDistinct("group").alias("documents"), F.max("n_words").alias("n_words"),
         F.min(F.struct("doc_id", "row_key", "group")).alias("first"),
-    ).where(_enough("documents")).select("leaf", F.col("first.group").alias("first_group"))
-    found = found.join(broadcast_ids(staging.table(recurring, "recurring-leaves")), "leaf")
+    ).where(_enough("documents")).select("template", F.col("first.group").alias("first_group"))
+    found = found.join(broadcast_ids(staging.table(recurring, "recurring-templates")), "template")
     return found.where("group != first_group").groupBy("row_key").agg(
         F.array_sort(F.collect_set("line_no")).alias("dropped")
     )
@@ -173,8 +239,9 @@ def drop_recurring_lines(
     keyed = docs.select(key.alias("row_key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = staging.table(recurring_lines(keyed, staging), "dropped")
     staging.drop(
-        "lines", "busy-leaves", "shared-lines", "variants", "leaves", "matching-lines", "common-leaves",
-        "common-lines", "holders", "copy-groups", "recurring-leaves",
+        "lines", "busy-leaves", "shared-lines", "first-variants", "first-leaves", "other-lines", "other-variants",
+        "repeated-lines", "last-lines", "last-variants", "last-leaves", "matching-lines", "common-templates",
+        "common-lines", "holders", "copy-groups", "recurring-templates",
     )
     numbers = found.agg(F.count("*") + F.coalesce(F.sum(F.size("dropped")), F.lit(0))).first()[0]
     found = found.select(F.col("row_key").alias("_row_key"), F.col("dropped").alias("_dropped"))
