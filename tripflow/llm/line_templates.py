@@ -8,6 +8,9 @@ the template's. Among the lines left over, each one that many documents repeat i
 template as well, and those that fit none of these vote for a last one. Templates
 found in many documents are boilerplate.
 
+Whole lines are compared: a passage inside longer lines, or broken differently over
+lines, isn't found.
+
 Copies of a text don't make its lines recur: near-duplicate documents count as one,
 and a line is kept or dropped alike in all of them, so that they stay near-duplicates.
 The first document with a template keeps its line, and so do its copies: no text is
