@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.best_fit import pack_whole_documents
 from tripflow.llm.bpe_codec import encode_and_decode
 from tripflow.llm.bpe_model import vocabulary_text
 from tripflow.llm.line_templates import drop_recurring_lines
 from tripflow.llm.minhash import near_duplicates
 from tripflow.llm.packing import pack_documents
+from tripflow.llm.periodic_runs import periodic_runs, strongest_run
 from tripflow.llm.personal_data import find_personal_data
 from tripflow.llm.pivots import near_duplicate_vectors
 from tripflow.llm.quality_classifier import quality_scores
@@ -28,6 +30,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 FILE_END_ID = 0
 SEQUENCE_END_ID = 2
+DOCUMENT_END_ID = 1
 CONTEXT_TOKENS = 1024
 MIN_QUALITY = 0.3
 FOLDS = 5
@@ -117,3 +120,28 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself, its strongest run, and digests of both results."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), strongest_run(F.col("runs")).alias("best"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * best.length div best.period")
+    return found.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period", exponent.alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256",
+    )
+
+
+def best_fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, cut only if too long, lies in the fewest training sequences."""
+    pieces = pack_whole_documents(
+        read_table(spark, data_dir, "documents"), vocabulary_text(WORD_VOCABULARY), DOCUMENT_END_ID
+    )
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("token_bytes").alias("ids_crc32"), "sequence_id", "offset"
+    )
