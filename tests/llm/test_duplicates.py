@@ -139,3 +139,38 @@ def test_recurring_lines_with_equal_openings_and_lengths_go(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
     assert rows == {i: texts[i] if i < 3 else own[i] for i in range(19)}
+
+
+def test_numbers_and_different_headings_stay(spark):
+    rng = random.Random(7)
+
+    def line(size):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(size))
+
+    footer = "Printed from the archive on day"
+    texts = [
+        f"How to make {line(1)}\n{line(30)}\n{i} {i * 7} {i * 9} {i * 31}\n{i * 13}\n17\nTotal {i} {i + 1}\n{footer} {i}"
+        for i in range(12)
+    ]
+    docs = spark.createDataFrame([(i, t, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, _key string, _dropped int")
+    rows = drop_recurring_lines(docs).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t if i == 0 else t.rsplit("\n", 1)[0] for i, t in enumerate(texts)}
+    assert {r.doc_id: r._key for r in rows} == dict(enumerate(texts))
+
+
+def test_lines_dropped_equal_a_plain_count(spark):
+    """Without variable fields, a line goes if enough unlike documents have it."""
+    rng = random.Random(12)
+
+    def line(size):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(size))
+
+    pool = [line(rng.choice([1, 2, 6, 12, 55])) for _ in range(60)]
+    texts = ["\n".join([line(90), *rng.sample(pool, rng.randint(0, 4)), line(90)]) for _ in range(120)]
+    holders = {p: [i for i, t in enumerate(texts) if p in t.split("\n")] for p in pool}
+    gone = {p for p, found in holders.items() if len(found) >= (2 if len(p.split()) >= 50 else 5)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert rows == {
+        i: "\n".join(p for p in t.split("\n") if p not in gone or holders[p][0] == i) for i, t in enumerate(texts)
+    }

@@ -38,13 +38,15 @@ IP = regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 CARD = regex.compile(r"[0-9](?:[ -]?[0-9])++").finditer
 PHONE = regex.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 DIGIT = regex.compile(r"[0-9]").search
-NUMBER = regex.compile(
-    r"(?<![A-Za-z0-9])[(]?[0-9](?:[ ().-]{0,2}[0-9])++(?![A-Za-z0-9])"
-).finditer
-DIGIT_RUN = regex.compile(r"(?<![A-Za-z0-9])[0-9]++(?![A-Za-z0-9])").finditer
-SECRET = regex.compile(r"[A-Za-z0-9_+/=-]++").finditer
+# Digits with up to two signs between them; boundaries are checked afterwards, so
+# that no digit is read twice.
+NUMBER = regex.compile(r"[0-9](?:[ ().-]{0,2}+[0-9])++").finditer
+GROUP_START = regex.compile(r"(?<![A-Za-z0-9])[0-9]").search
+ALPHANUMERIC = regex.compile(r"[A-Za-z0-9]").match
 MIN_NUMBER_DIGITS = 7
 MIN_SECRET_LENGTH = 16
+DIGIT_RUN = regex.compile(rf"(?<![A-Za-z0-9])[0-9]{{{MIN_NUMBER_DIGITS},}}+(?![A-Za-z0-9])").finditer
+SECRET = regex.compile(rf"[A-Za-z0-9_+/=-]{{{MIN_SECRET_LENGTH},}}+").finditer
 CONTEXT = 24
 # Words before a span that speak for or against personal data, one feature each.
 CONTEXT_WORDS = (
@@ -67,8 +69,11 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+NO_DIGITS = bytes(c for c in range(256) if c not in b"0123456789")
+
+
 def digits_of(text: str) -> str:
-    return "".join(c for c in text if "0" <= c <= "9")
+    return text.encode().translate(None, NO_DIGITS).decode()
 
 
 def emails(text: str) -> list[Span]:
@@ -99,16 +104,29 @@ def base_spans(text: str) -> list[list[Span]]:
     return [mails, ips, cards, phones]
 
 
+def numbers(text: str) -> Iterator[Span]:
+    """Groups of digits that belong together, without those that are part of a word."""
+    for m in NUMBER(text):
+        end = m.end()
+        if ALPHANUMERIC(text, end):
+            continue
+        first = GROUP_START(text, m.start(), end)
+        if first:
+            start = first.start()
+            if text[start - 1 : start] == "(" and not ALPHANUMERIC(text, start - 2, start - 1):
+                start -= 1
+            yield start, end
+
+
 def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """Further spans that could be personal data, possibly overlapping."""
-    for m in NUMBER(text):
-        if len(digits_of(m.group())) >= MIN_NUMBER_DIGITS:
-            yield "number", *m.span()
+    for start, end in numbers(text):
+        if len(digits_of(text[start:end])) >= MIN_NUMBER_DIGITS:
+            yield "number", start, end
     for m in DIGIT_RUN(text):
-        if m.end() - m.start() >= MIN_NUMBER_DIGITS:
-            yield "number", *m.span()
+        yield "number", *m.span()
     for m in SECRET(text):
-        if m.end() - m.start() >= MIN_SECRET_LENGTH and DIGIT(m.group()):
+        if DIGIT(m.group()):
             yield "secret", *m.span()
 
 
