@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import itertools
+import math
+import random
+from datetime import date, datetime, timedelta
+
+import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 
 from tripflow.operators.balances import station_opening_stock
-from tripflow.plans import monthly
+from tripflow.operators.clean import parse_timestamps
+from tripflow.operators.shifts import best_cuts, station_demand_shifts
+from tripflow.plans import monthly, planning
 from tripflow.sources.catalog import store_named_table
+from tripflow.sources.tables import read_rides
 from tripflow.streaming import jobs
 
+from tests.conftest import data_dir
+
 
 def test_named_table_shows_new_rows_after_replacement(spark):
     table = "replaced_rows"
@@ -54,3 +66,60 @@ def test_streamed_lines_without_header_are_quarantined(spark, tmp_path):
     jobs.stream_export_lines(spark, str(tmp_path / "lines"), base, str(tmp_path / "checkpoint"))
     got = [tuple(r) for r in jobs.quarantined_lines(spark, base).collect()]
     assert got == [("b.csv", 2, "r,1", "no header")]
+
+
+@pytest.mark.parametrize("text", ["2026", "2026-09-02", "2026-09-02 10:00:00+05:00", "2026-09-31 08:00:00"])
+def test_text_that_is_no_full_time_is_an_error(spark, text):
+    rows = [("2026-09-02 10:00:00.5", None), (text, None)]
+    table = spark.createDataFrame(rows, "started_at string, ended_at string")
+    assert parse_timestamps(table.limit(1)).first().started_at == datetime(2026, 9, 2, 10, 0, 0, 500000)
+    with pytest.raises(PySparkException):
+        parse_timestamps(table).collect()
+
+
+def cuts_by_trial(counts: list[int]) -> tuple[int, ...]:
+    """The cheapest of all ways to cut the series."""
+    n = len(counts)
+    price = 5 * sum((a - b) ** 2 for a, b in zip(counts, counts[1:])) / (n - 1) / 2 * math.log(n)
+
+    def cost(cuts) -> float:
+        parts = [counts[a:b] for a, b in zip((0, *cuts), (*cuts, n))]
+        return sum(sum((x - sum(p) / len(p)) ** 2 for x in p) for p in parts) + price * len(cuts)
+
+    ways = [c for size in range(n) for c in itertools.combinations(range(1, n), size)]
+    least = min(map(cost, ways))
+    return min((len(c), c) for c in ways if cost(c) <= least * (1 + 1e-9) + 1e-12)[1]
+
+
+def test_cuts_equal_those_of_trying_all():
+    rng = random.Random(5)
+    for _ in range(150):
+        counts, level = [], rng.randint(0, 9)
+        for _ in range(rng.randint(2, 10)):
+            level = rng.randint(0, 40) if rng.random() < 0.2 else level
+            counts.append(max(0, level + rng.randint(-1, 1)))
+        assert tuple(best_cuts(np.array(counts))) == cuts_by_trial(counts), counts
+
+
+def test_a_station_that_closes_shifts_once(spark):
+    days = [date(2026, 8, 3) + timedelta(i) for i in range(26)]
+    rides = [("A", d) for i, d in enumerate(days) for _ in range(20 if i < 14 else 1)]
+    rides += [("B", d) for d in days for _ in range(5)] + [(None, days[0])]
+    trips = spark.createDataFrame(rides, "start_station_id string, date date")
+    got = [tuple(r) for r in station_demand_shifts(trips).collect()]
+    assert got == [("A", date(2026, 8, 17), 20.0, 1.0)]
+    assert station_demand_shifts(trips.where("false")).count() == 0
+
+
+def test_late_rides_rewrite_their_days_only_and_once(spark, tmp_path):
+    where = data_dir("sf0.01")
+    before = planning.load_late_rides(spark, where, str(tmp_path)).collect()
+    rides = read_rides(spark, where)
+    changes = {f: f.stat().st_mtime_ns for f in (tmp_path / "trips").glob("date=*/*.parquet")}
+    assert sorted(map(str, planning.add_late_rides(spark, str(tmp_path / "trips"), rides).collect())) == sorted(map(str, before))
+    late = rides.limit(1).selectExpr("* EXCEPT (ride_id, started_at, ended_at)", "'new' AS ride_id",
+                                     "TIMESTAMP_NTZ '2026-08-05 08:00:00' AS started_at", "TIMESTAMP_NTZ '2026-08-05 08:10:00' AS ended_at")
+    after = planning.add_late_rides(spark, str(tmp_path / "trips"), late)
+    assert after.count() == len(before) + 1 and after.where("ride_id = 'new'").first().duration_min == 10.0
+    now = {f: f.stat().st_mtime_ns for f in (tmp_path / "trips").glob("date=*/*.parquet")}
+    assert {f.parent.name for f, _ in set(now.items()) ^ set(changes.items())} == {"date=2026-08-05"}

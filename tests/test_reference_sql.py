@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
-from tripflow.plans import monthly, raw_trips, reports
+from tripflow.plans import monthly, planning, raw_trips, reports
 
 CASES = {
     "station_daily_net_flow": (reports.station_daily_net_flow, reports.STATION_DAILY_NET_FLOW_SQL),
@@ -68,6 +68,15 @@ CASES = {
     "station_opening_stock": (monthly.station_opening_stock, monthly.STATION_OPENING_STOCK_SQL),
     "station_imbalance_change": (monthly.station_imbalance_change, monthly.STATION_IMBALANCE_CHANGE_SQL),
     "origin_destination_flows": (reports.origin_destination_flows, reports.ORIGIN_DESTINATION_FLOWS_SQL),
+    "rebalancing_plan": (planning.rebalancing_plan, planning.REBALANCING_PLAN_SQL),
+    "idle_time_before_departure": (
+        planning.idle_time_before_departure, planning.IDLE_TIME_BEFORE_DEPARTURE_SQL),
+    "rides_under_way": (planning.rides_under_way, planning.RIDES_UNDER_WAY_SQL),
+    "departure_subtotals": (planning.departure_subtotals, planning.DEPARTURE_SUBTOTALS_SQL),
+    "daily_imbalance_recovery": (planning.daily_imbalance_recovery, planning.DAILY_IMBALANCE_RECOVERY_SQL),
+    "station_name_variants": (planning.station_name_variants, planning.STATION_NAME_VARIANTS_SQL),
+    "load_late_rides": (planning.load_late_rides, planning.LOAD_LATE_RIDES_SQL),
+    "station_history": (planning.station_history, planning.STATION_HISTORY_SQL),
     "repair_stored_end_ids": (monthly.repair_stored_end_ids, monthly.REPAIR_STORED_END_IDS_SQL),
 }
 

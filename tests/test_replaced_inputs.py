@@ -60,3 +60,18 @@ def test_small_end_only_set_beside_many_starts(spark):
 def test_flow_reports_scan_the_trips_once(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().simpleString()
     assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_hourly_demand, jobs.stream_station_imbalance, jobs.stream_station_daily_net_flow, jobs.stream_csv_ingest,
+])
+def test_stream_begins_anew_after_a_replaced_file(spark, tmp_path, job):
+    name = "ride_csv_lines" if job is jobs.stream_csv_ingest else "rides"
+    table = pd.read_parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+    expected = sorted(map(str, job(spark, data_dir("sf0.001")).collect()))
+    answers = []
+    for part in (table.head(len(table) // 2), table, table):
+        if len(answers) < 2:
+            part.to_parquet(tmp_path / f"{name}.parquet")
+        answers.append(sorted(map(str, job(spark, str(tmp_path)).collect())))
+    assert answers[0] != answers[1] == answers[2] == expected

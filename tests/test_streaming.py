@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir, duck
 from tripflow.plans import exports, monthly
-from tripflow.streaming import jobs
+from tripflow.streaming import jobs, outages
 
 
 @pytest.mark.parametrize(
@@ -21,6 +21,7 @@ from tripflow.streaming import jobs
         (jobs.stream_station_daily_net_flow, jobs.STREAM_STATION_DAILY_NET_FLOW_SQL),
         (jobs.stream_station_imbalance, jobs.STREAM_STATION_IMBALANCE_SQL),
         (jobs.stream_hourly_demand, jobs.STREAM_HOURLY_DEMAND_SQL),
+        (outages.stream_station_outages, outages.STREAM_STATION_OUTAGES_SQL),
     ],
 )
 def test_stream_matches_reference_sql(spark, job, sql):
@@ -93,3 +94,22 @@ def test_csv_stream_waits_for_headers(spark):
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(batch), key=str)
     rejects = jobs.quarantined_lines(spark, base)
     assert rejects.count() > 0
+
+
+def test_outage_alerts_are_raised_and_withdrawn_while_rides_arrive(spark):
+    source = Path(data_dir("odd")) / "rides.parquet"
+    arriving = Path(tempfile.mkdtemp(prefix="stream-outages-"))
+    chunks = _chunks(source, 6, seed=9)
+    paths = jobs.job_paths(spark, "test_outages", str(arriving))
+
+    def alerts(part, start):
+        _write(part, arriving, start)
+        rides = jobs.read_stream(spark, str(arriving), jobs.RAW_SCHEMA, "*.parquet")
+        outages.run_outage_alerts(rides, paths)
+        found = spark.read.parquet(f"{paths.output}/alerts").collect()
+        return {(r.station_id, r.last_departure_at, r.next_departure_at) for r in found}
+
+    early, late = alerts(chunks[:1], 0), alerts(chunks[1:], 1)
+    assert early and late and early - late
+    final = outages.stream_station_outages(spark, str(arriving), "*.parquet")
+    assert_same_rows(final, duck(data_dir("odd")), outages.STREAM_STATION_OUTAGES_SQL)

@@ -15,6 +15,10 @@ HOUR_LABELS = [
 ]
 
 
+# A full date and time as text, with or without a fraction of the second.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+
+
 def day_of_week(ts: Column) -> Column:
     """Monday = 0 ... Sunday = 6 (``weekday``, not ``dayofweek``)."""
     return F.weekday(ts)

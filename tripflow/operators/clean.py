@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.calendar import day_name, day_of_week
+from tripflow.functions.calendar import TIME_PATTERN, day_name, day_of_week
 from tripflow.functions.geo import EARTH_RADIUS_KM, haversine_km
 from tripflow.functions.rounding import round_half_even
 from tripflow.operators.sizing import broadcast_if_small
@@ -32,12 +32,13 @@ DEFAULT_CUTOFF_MIN = 120.0
 def parse_timestamps(df: DataFrame, columns=("started_at", "ended_at")) -> DataFrame:
     """Turn text times into wall-clock timestamps.
 
-    Text that is no existing time is an error, whatever the session's ANSI setting.
+    Text that is not a full date and time, or names one that doesn't exist, is an
+    error, whatever the session's ANSI setting.
     """
     out = df
     for name in columns:
         text = F.col(name)
-        time = text.try_cast("timestamp_ntz")
+        time = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
         error = F.raise_error(F.concat(F.lit(f"{name} is no time: "), text))
         out = out.withColumn(name, F.when(text.isNotNull() & time.isNull(), error).otherwise(time))
     return out
@@ -246,9 +247,18 @@ def clean_trips(
     ``names`` is the month's ``station_names`` table when the caller has
     already built it.
     """
-    kept = filter_month(raw, month)
-    cols = kept.columns
-    joined = attach_station_names(kept, names)
+    return add_features(filter_month(raw, month), cutoff_min, radius_km, names)
+
+
+def add_features(
+    rides: DataFrame,
+    cutoff_min: float = DEFAULT_CUTOFF_MIN,
+    radius_km: float = EARTH_RADIUS_KM,
+    names: DataFrame | None = None,
+) -> DataFrame:
+    """``clean_trips`` without its month filter; ``names`` default to those of ``rides``."""
+    cols = rides.columns
+    joined = attach_station_names(rides, names)
     out = (
         joined.withColumn("end_station_id", _filled_end_id())
         .withColumn("cross_river_trip", _cross_river())

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.functions.calendar import TIME_PATTERN
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.schema import RAW_FIELDS
 
@@ -29,7 +30,6 @@ from tripflow.schema import RAW_FIELDS
 # Possessive repeats read each character once, however long a damaged line is.
 FIELD = r'(?<=^|,)(?:[^,"]++|"[^"]*+")*+'
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 TIME_COLUMNS = ("started_at", "ended_at")
 
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
