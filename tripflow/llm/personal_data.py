@@ -20,13 +20,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import id_and_text, id_type, slices
+from tripflow.llm.batches import ROWS, id_and_text, id_type, slices
 from tripflow.llm.trees import BoostedTrees, fit_boosted_trees
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -283,19 +282,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The input with every span in its texts replaced by its kind.
 
-    All rows and columns stay; texts without personal data are unchanged.
+    All rows and columns stay; texts without personal data, empty and NULL ones are
+    unchanged, and repeated rows stay equal.
     """
     judge = span_judge()
 
-    @F.pandas_udf("string")
-    def redact(texts: pd.Series) -> pd.Series:
-        def clean(text):
-            if text is None:
-                return None
-            base, further = all_spans(text, judge)
-            named = [(k, a, b) for k, spans in zip(BASE_KINDS, base) for a, b in spans]
-            return redacted(text, named + further)
+    def clean(text: str | None) -> str | None:
+        if text is None:
+            return None
+        base, further = all_spans(text, judge)
+        named = [(k, a, b) for k, spans in zip(BASE_KINDS, base) for a, b in spans]
+        return redacted(text, named + further)
 
-        return texts.map(clean)
+    def redact(texts: pa.Array) -> pa.Array:
+        # A few texts at a time, so that only they exist as Python strings.
+        parts = [pa.array(map(clean, texts.slice(at, ROWS).to_pylist()), pa.string()) for at in range(0, len(texts), ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
-    return docs.withColumn(text_col, redact(F.col(text_col)))
+    return docs.withColumn(text_col, F.arrow_udf(redact, "string")(F.col(f"`{text_col}`")))
