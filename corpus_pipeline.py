@@ -17,7 +17,7 @@ from tripflow.llm.packing import pack_documents
 from tripflow.llm.personal_data import redact_personal_data
 from tripflow.llm.quality_classifier import quality_scores
 from tripflow.llm.queries import MIN_QUALITY, SEQUENCE_END_ID, WORD_VOCABULARY
-from tripflow.llm.staging import Staging
+from tripflow.llm.staging import Staging, broadcast_ids
 from tripflow.sources.tables import read_table
 
 
@@ -29,11 +29,20 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*[f"`{c}`" for c in columns])
 
 
+def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The documents whose ``doc_id`` isn't among ``ids``; those without an id stay.
+
+    The ids are stored and counted first. While they are few, the texts aren't shuffled.
+    """
+    removed = broadcast_ids(Staging(docs.sparkSession, name).table(ids, "ids"))
+    return docs.join(removed, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject; NULL texts count as empty."""
     scores = quality_scores(docs, read_table(spark, data_dir, "labels"))
     rejected = scores.where(F.col("score") < MIN_QUALITY).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return _without(docs, rejected, "rejected-documents")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +51,9 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; ids have to be distinct."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return _without(docs, copies, "near-copies")
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
