@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -25,8 +27,21 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[tupl
         for start in range(0, batch.num_rows, rows):
             part = batch.slice(start, rows)
             yield part.column(0), part.column(1).to_pylist()
+    release_memory()
 
 
 def id_type(docs: DataFrame, id_col: str) -> str:
     """The id column's type, for the schema of a result."""
     return docs.schema[id_col].dataType.simpleString()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task that held much.
+
+    Python workers live on for later tasks, and would keep it all that time.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import release_memory
 from tripflow.llm.staging import MAX_BROADCAST_IDS, Staging, broadcast_ids
 
 LEADING_WORDS = 3
@@ -134,6 +135,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
                     ],
                     names,
                 )
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import id_and_text, id_type, slices
+from tripflow.llm.batches import id_and_text, id_type, release_memory, slices
 from tripflow.llm.library_tokens import word_ids
 
 SEQUENCE_LENGTH = 4096
@@ -117,6 +117,8 @@ def pack_documents(
                         group, waiting = [], 0
         if group:
             yield from pack(group, next_id)
+        group = []
+        release_memory()
 
     rows = id_and_text(docs, id_col, text_col)
     order = F.xxhash64(F.lit(ORDER_SEED), "doc_id", "text")

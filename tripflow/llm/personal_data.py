@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import ROWS, id_and_text, id_type, slices
+from tripflow.llm.batches import ROWS, id_and_text, id_type, release_memory, slices
 from tripflow.llm.trees import BoostedTrees, fit_boosted_trees
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -297,6 +297,7 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def redact(texts: pa.Array) -> pa.Array:
         # A few texts at a time, so that only they exist as Python strings.
         parts = [pa.array(map(clean, texts.slice(at, ROWS).to_pylist()), pa.string()) for at in range(0, len(texts), ROWS)]
+        release_memory()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(text_col, F.arrow_udf(redact, "string")(F.col(f"`{text_col}`")))
