@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
 from tripflow.llm.bpe_model import byte_letters
 
 WORDS_KEPT = 500_000
+# Of these, so many stay after a task that has other work to follow it.
+COMMON_WORDS = 100_000
 # Signs that follow a word without joining it. No apostrophe: 's is a piece.
 MARKS = ".,;:!?*#$%&|"
 
@@ -89,6 +92,13 @@ class WordIds(dict):
         except ValueError:
             return self.whole(text)
 
+    def forget_rare_words(self) -> None:
+        """Keep the words that came first, which are mostly the common ones."""
+        for words in (self, self.words):
+            common = dict(islice(words.items(), COMMON_WORDS))
+            words.clear()
+            words.update(common)
+
 
 @lru_cache(maxsize=2)
 def word_ids(vocabulary: str) -> WordIds:

@@ -118,6 +118,7 @@ def pack_documents(
         if group:
             yield from pack(group, next_id)
         group = []
+        words.forget_rare_words()
         release_memory()
 
     rows = id_and_text(docs, id_col, text_col)
