@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir, duck
-from tripflow.operators import clean, flows
+from tripflow.operators import clean, flows, stations
 from tripflow.plans import monthly, raw_trips, reports
 from tripflow.schema import CLEAN_COLUMNS
+from tripflow.sources.jdbc import Split, read_jdbc_table, write_jdbc_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -81,6 +83,26 @@ def test_station_lookup_is_broadcast_and_scan_pruned(spark):
     assert scan and all("rideable_type" not in line for line in scan)
 
 
+def test_station_tables_and_deficit_trend_scan_the_trips_once(spark):
+    trips = spark.read.parquet(data_dir("sf0.01") + "/trip_store.parquet")
+    for table in (stations.station_dimensions(trips), flows.chronic_deficit_trend(trips)):
+        assert _plan(table).count("FileScan parquet") == 1
+
+
+def test_database_table_is_read_over_several_connections(spark):
+    days = spark.sql(
+        "SELECT id, IF(id % 7 = 0, NULL, date_add(DATE'2026-09-01', CAST(id % 30 AS INT))) AS date FROM range(500)"
+    )
+    url = monthly.derby_memory_url("split_read")
+    write_jdbc_table(days, url, "days")
+    # Bounds narrower than the data: they steer the split and drop nothing.
+    split = Split("date", date(2026, 9, 5), date(2026, 9, 20), connections=5)
+    back = read_jdbc_table(spark, url, "days", days.schema, split=split)
+    tasks = back.select(F.spark_partition_id()).distinct().count()
+    assert tasks == 5
+    assert sorted(spark_rows(back), key=str) == sorted(spark_rows(days), key=str)
+
+
 def test_load_writes_table_csv_and_report(spark):
     out = tempfile.mkdtemp(prefix="load-")
     raw = spark.read.parquet(data_dir("odd") + "/rides.parquet")

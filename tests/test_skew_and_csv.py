@@ -132,5 +132,9 @@ def test_station_csvs_round_trip(spark, tmp_path: Path):
     trips = clean.clean_trips(spark.read.parquet(data_dir("odd") + "/rides.parquet"))
     paths = monthly.write_station_csvs(trips, str(tmp_path))
     back = monthly.read_station_csvs(spark, paths)
-    expected = stations.station_dimensions(trips)
-    assert sorted(spark_rows(back), key=str) == sorted(spark_rows(expected), key=str)
+    expected = [
+        (role, *row)
+        for role, build in (("start", stations.start_station_dim), ("end", stations.end_station_dim))
+        for row in spark_rows(build(trips))
+    ]
+    assert sorted(spark_rows(back), key=str) == sorted(expected, key=str)

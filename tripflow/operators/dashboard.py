@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tripflow.functions.rounding import percent, round_ratio
 from tripflow.operators.flows import (
     DEFAULT_THRESHOLD,
-    station_daily_net_flow,
     station_hourly_matrix,
     station_hourly_net_flow,
     station_imbalance,
@@ -83,18 +82,6 @@ def deficit_stations(trips: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     )
 
 
-def chronic_deficit_trend(trips: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Daily departures, arrivals and net flow of the chronic-deficit stations."""
-    ids = (
-        station_imbalance(trips, threshold, ordered=False)
-        .where(F.col("station_type") == "Chronic Deficit")
-        .select("station_id")
-        .distinct()
-    )
-    daily = station_daily_net_flow(trips, ordered=False)
-    return daily.join(ids, "station_id", "left_semi").orderBy("station_id", "date")
-
-
 def segment_contrast(trips: DataFrame) -> DataFrame:
     """Casual against member riders: duration and round-trip contrasts.
 

@@ -18,27 +18,29 @@ from tripflow.functions.rounding import percent, round_ratio
 DEFAULT_THRESHOLD = 5
 
 
-def _counts_by_name(trips: DataFrame, bucket: str, keep_out: Column, keep_in: Column) -> DataFrame:
-    """Departures and arrivals per (station id, station name, bucket), in one scan."""
-    ends = F.array(
-        F.struct(
-            F.col("start_station_id").alias("station_id"),
-            F.col("start_station_name").alias("station"),
-            keep_out.cast("int").alias("outbound"),
-            F.lit(0).alias("inbound"),
-        ),
-        F.struct(
-            F.col("end_station_id").alias("station_id"),
-            F.col("end_station_name").alias("station"),
-            F.lit(0).alias("outbound"),
-            keep_in.cast("int").alias("inbound"),
-        ),
-    )
+def _counts_by_name(
+    trips: DataFrame, bucket: str, departures: dict[str, Column], arrivals: dict[str, Column]
+) -> DataFrame:
+    """Rides per (station id, station name, bucket), in one scan.
+
+    Each entry of ``departures`` and ``arrivals`` becomes a column that counts
+    the rides meeting its condition, at their origin or their destination.
+    """
+    names = [*departures, *arrivals]
+
+    def end(role: str, conditions: dict[str, Column]) -> Column:
+        met = [F.coalesce(conditions.get(n, F.lit(False)), F.lit(False)) for n in names]
+        return F.struct(
+            F.col(f"{role}_station_id").alias("station_id"),
+            F.col(f"{role}_station_name").alias("station"),
+            *[m.cast("int").alias(n) for n, m in zip(names, met)],
+        )
+
     return (
-        trips.select(bucket, F.inline(ends))
-        .where("outbound + inbound > 0")
+        trips.select(bucket, F.inline(F.array(end("start", departures), end("end", arrivals))))
+        .where(" + ".join(names) + " > 0")
         .groupBy("station_id", "station", bucket)
-        .agg(F.sum("outbound").alias("outbound"), F.sum("inbound").alias("inbound"))
+        .agg(*[F.sum(n).alias(n) for n in names])
     )
 
 
@@ -82,7 +84,9 @@ def station_daily_net_flow(trips: DataFrame, ordered: bool = True) -> DataFrame:
 
     Cross-river arrivals are included. Ordered by date, then net flow.
     """
-    counts = _counts_by_name(trips, "date", F.lit(True), ~F.col("ride_incomplete"))
+    counts = _counts_by_name(
+        trips, "date", {"outbound": F.lit(True)}, {"inbound": ~F.col("ride_incomplete")}
+    )
     flows = align_flows(counts, "date")
     return flows.orderBy("date", "net_flow") if ordered else flows
 
@@ -96,7 +100,10 @@ def station_hourly_net_flow(trips: DataFrame) -> DataFrame:
     weekday = trips.where(F.col("is_weekday"))
     complete = ~F.col("ride_incomplete")
     counts = _counts_by_name(
-        weekday, "hour_of_day", complete, complete & ~F.col("cross_river_trip")
+        weekday,
+        "hour_of_day",
+        {"outbound": complete},
+        {"inbound": complete & ~F.col("cross_river_trip")},
     )
     return align_flows(counts, "hour_of_day")
 
@@ -168,6 +175,32 @@ def station_imbalance(
     return table.orderBy("avg_daily_net_flow") if ordered else table
 
 
+def chronic_deficit_trend(trips: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Daily departures, arrivals and net flow of the chronic-deficit stations.
+
+    One scan counts both the flows and the ledger that tells which stations are
+    chronic. A station id counts as chronic if it is so under any of its names.
+    """
+    complete = ~F.col("ride_incomplete")
+    same_side = ~F.coalesce("cross_river_trip", F.lit(False))
+    counts = _counts_by_name(
+        trips,
+        "date",
+        {"outbound": F.lit(True), "lost": complete},
+        {"inbound": complete, "gained": complete & same_side},
+    )
+    by_name = Window.partitionBy("station_id", "station")
+    total = F.sum(F.col("gained") - F.col("lost")).over(by_name)
+    days = F.count_if(F.col("gained") + F.col("lost") > 0).over(by_name)
+    chronic = (days > 0) & (total <= -F.lit(threshold) * days)
+    marked = (
+        counts.where("station_id is not null")
+        .withColumn("chronic", chronic)
+        .withColumn("chronic", F.bool_or("chronic").over(Window.partitionBy("station_id")))
+    )
+    return align_flows(marked.where("chronic"), "date").orderBy("station_id", "date")
+
+
 def station_hourly_matrix(hourly: DataFrame, ordered: bool = True) -> DataFrame:
     """Pivot hourly net flow into one row per station with 24 hour columns.
 

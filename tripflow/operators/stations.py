@@ -9,7 +9,7 @@ so each needs a single shuffle of already-reduced rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.regions import region_of
@@ -190,7 +190,34 @@ def end_station_dim(trips: DataFrame) -> DataFrame:
 
 
 def station_dimensions(trips: DataFrame) -> DataFrame:
-    """Both station tables stacked, with a ``role`` column ('start' or 'end')."""
-    start = start_station_dim(trips).select(F.lit("start").alias("role"), "*")
-    end = end_station_dim(trips).select(F.lit("end").alias("role"), "*")
-    return start.unionByName(end)
+    """Both station tables stacked, with a ``role`` column ('start' or 'end').
+
+    Rows are those of ``start_station_dim`` and ``end_station_dim``, but one pass
+    over the trips finds them all: an entry's ``rank`` holds what its role
+    orders by, and NULL where only the other role does.
+    """
+
+    def entry(role: str, *rank: Column) -> Column:
+        name, lat, lng = (F.col(f"{role}_{c}") for c in ("station_name", "lat", "lng"))
+        chosen = F.struct(
+            F.struct(*[r.alias(f"r{i}") for i, r in enumerate(rank)]).alias("rank"),
+            name.alias("station_name"), lat.alias("lat"), lng.alias("lng"),
+        )
+        return F.struct(
+            F.lit(role).alias("role"), F.col(f"{role}_station_id").alias("station_id"), chosen.alias("chosen")
+        )
+
+    time_type = trips.schema["started_at"].dataType
+    no_number, no_time = F.lit(None).cast("double"), F.lit(None).cast(time_type)
+    start = entry("start", F.lit(False), no_number, F.col("started_at"), F.col("ride_id"), no_number)
+    end = entry("end", F.col("end_lat").isNull(), -F.col("end_lat"), no_time, F.col("ride_id"), F.col("end_lng"))
+    return (
+        trips.select(F.inline(F.array(start, end)))
+        .where("station_id is not null and chosen.station_name is not null")
+        .groupBy("role", "station_id")
+        .agg(F.min("chosen").alias("chosen"))
+        .select(
+            "role", "station_id", "chosen.station_name", "chosen.lat", "chosen.lng",
+            region_of(F.col("station_id")).alias("region"),
+        )
+    )

@@ -8,6 +8,7 @@ they stored, read back, so a caller sees exactly the persisted rows.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from tripflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, STATION_DIM_COLUMNS
 from tripflow.session import shared_dir
 from tripflow.sources.catalog import store_named_table
 from tripflow.sources.csv_files import CSV_OPTIONS, read_clean_csv, write_trips_csv
-from tripflow.sources.jdbc import DEFAULT_BATCH_SIZE, read_jdbc_table, write_jdbc_table
+from tripflow.sources.jdbc import DEFAULT_BATCH_SIZE, Split, read_jdbc_table, write_jdbc_table
 from tripflow.sources.tables import read_rides, read_trip_store
 
 log = logging.getLogger(__name__)
@@ -148,13 +149,19 @@ def write_station_csvs(trips: DataFrame, output_dir: str) -> dict[str, str]:
     """Write the origin and destination station tables as CSV with a header.
 
     Each table is sorted by region and name, as the station lists are
-    read; returns the folder of each role.
+    read; returns the folder of each role. Both come from one pass over the
+    trips, whose few rows are stored first.
     """
+    spark = trips.sparkSession
+    found = shared_dir(spark, "station-tables", uuid.uuid4().hex)
+    stations.station_dimensions(trips).write.parquet(found)
     paths = {}
-    for role, build in (("start", stations.start_station_dim), ("end", stations.end_station_dim)):
+    for role in ("start", "end"):
         path = f"{output_dir}/{role}_stations"
         (
-            build(trips)
+            spark.read.parquet(found)
+            .where(F.col("role") == role)
+            .drop("role")
             .orderBy("region", "station_name", "station_id")
             .write.mode("overwrite")
             .options(**CSV_OPTIONS)
@@ -208,8 +215,10 @@ def replace_trip_table_jdbc(
     staged = store_clean_trips(read_rides(spark, data_dir), out, export_csv=False).table
     url = url or derby_memory_url()
     write_jdbc_table(staged, url, table, batch_size)
-    stored = read_jdbc_table(spark, url, table, CLEAN_SCHEMA)
-    expected, found = staged.count(), stored.count()
+    first, last, expected = staged.agg(F.min("date"), F.max("date"), F.count("*")).first()
+    days = Split("date", first, last) if first else None
+    stored = read_jdbc_table(spark, url, table, CLEAN_SCHEMA, split=days)
+    found = stored.count()
     if expected != found:
         raise RuntimeError(f"{table}: stored {found} rows, expected {expected}")
     return stored

@@ -121,7 +121,7 @@ def deficit_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronic_deficit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flows of the chronic-deficit stations."""
-    return dashboard.chronic_deficit_trend(read_trip_store(spark, data_dir))
+    return flows.chronic_deficit_trend(read_trip_store(spark, data_dir))
 
 
 def segment_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
