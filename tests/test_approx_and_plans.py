@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir, duck
-from tripflow.operators import clean, flows, stations
+from tripflow.operators import clean, dashboard, flows, stations
 from tripflow.plans import monthly, raw_trips, reports
 from tripflow.schema import CLEAN_COLUMNS
 from tripflow.sources.jdbc import Split, read_jdbc_table, write_jdbc_table
@@ -83,9 +83,13 @@ def test_station_lookup_is_broadcast_and_scan_pruned(spark):
     assert scan and all("rideable_type" not in line for line in scan)
 
 
-def test_station_tables_and_deficit_trend_scan_the_trips_once(spark):
+def test_station_tables_flow_map_and_deficit_trend_scan_the_trips_once(spark):
     trips = spark.read.parquet(data_dir("sf0.01") + "/trip_store.parquet")
-    for table in (stations.station_dimensions(trips), flows.chronic_deficit_trend(trips)):
+    for table in (
+        stations.station_dimensions(trips),
+        dashboard.station_flow_map(trips),
+        flows.chronic_deficit_trend(trips),
+    ):
         assert _plan(table).count("FileScan parquet") == 1
 
 

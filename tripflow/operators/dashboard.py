@@ -6,18 +6,19 @@ are between station-level aggregates, never between trip rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.regions import region_of
 from tripflow.functions.rounding import percent, round_ratio
 from tripflow.operators.flows import (
     DEFAULT_THRESHOLD,
     station_hourly_matrix,
     station_hourly_net_flow,
     station_imbalance,
+    summarize_imbalance,
 )
 from tripflow.operators.riders import conditional_mean, finish_mean, normal, one_way
-from tripflow.operators.stations import start_station_dim
 
 
 def network_kpis(trips: DataFrame) -> DataFrame:
@@ -39,12 +40,40 @@ def network_kpis(trips: DataFrame) -> DataFrame:
 
 
 def station_flow_map(trips: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Chronic-imbalance figures with the origin coordinates and region."""
-    imbalance = station_imbalance(trips, threshold, ordered=False)
-    dim = start_station_dim(trips).select(
-        F.col("station_id").alias("_dim_id"), "lat", "lng", "region"
+    """Chronic-imbalance figures with the origin coordinates and region.
+
+    Coordinates are those of the station id's earliest departure. It is carried
+    along with the daily flows, so the trips are scanned once.
+    """
+    complete = ~F.col("ride_incomplete")
+    same_side = ~F.coalesce("cross_river_trip", F.lit(False))
+    departure = F.struct(
+        "started_at", "ride_id", "start_station_name",
+        F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"),
+    )
+    named = F.col("start_station_id").isNotNull() & F.col("start_station_name").isNotNull()
+
+    def end(role: str, flow: Column, first: Column) -> Column:
+        return F.struct(
+            F.col(f"{role}_station_id").alias("station_id"),
+            F.col(f"{role}_station_name").alias("station"),
+            flow.alias("net_flow"),
+            first.alias("first"),
+        )
+
+    ends = F.array(
+        end("start", F.when(complete, -1), F.when(named, departure)),
+        end("end", F.when(complete & same_side, 1), F.when(F.lit(False), departure)),
+    )
+    daily = (
+        trips.select("date", F.inline(ends))
+        .where("net_flow is not null or first is not null")
+        .groupBy("station_id", "station", "date")
+        .agg(F.sum("net_flow").alias("net_flow"), F.min("first").alias("first"))
     )
-    return imbalance.join(dim, imbalance["station_id"] == dim["_dim_id"], "left").select(
+    figures = summarize_imbalance(daily, threshold, F.min("first").alias("first"))
+    first = F.min("first").over(Window.partitionBy("station_id"))
+    return figures.withColumn("first", first).where("days_observed > 0").select(
         "station_id",
         "station",
         "avg_daily_net_flow",
@@ -52,9 +81,9 @@ def station_flow_map(trips: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
         "best_surplus_day",
         "days_observed",
         "station_type",
-        "lat",
-        "lng",
-        "region",
+        "first.lat",
+        "first.lng",
+        F.when(F.col("first").isNotNull(), region_of(F.col("station_id"))).alias("region"),
     )
 
 

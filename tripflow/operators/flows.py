@@ -137,17 +137,21 @@ def station_flow_ledger(trips: DataFrame) -> DataFrame:
     )
 
 
-def summarize_imbalance(daily: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def summarize_imbalance(
+    daily: DataFrame, threshold: float = DEFAULT_THRESHOLD, *further: Column
+) -> DataFrame:
     """Mean, worst and best daily flow per station, with a chronic class.
 
     The mean is over days with activity; the class uses the unrounded mean,
-    compared exactly as ``total <= -threshold * days``.
+    compared exactly as ``total <= -threshold * days``. A day whose flow is NULL
+    had no activity. Aggregates in ``further`` are appended.
     """
     agg = daily.groupBy("station_id", "station").agg(
         F.sum("net_flow").alias("_total"),
         F.min("net_flow").cast("long").alias("worst_deficit_day"),
         F.max("net_flow").cast("long").alias("best_surplus_day"),
-        F.count(F.lit(1)).alias("days_observed"),
+        F.count("net_flow").alias("days_observed"),
+        *further,
     )
     total = F.col("_total")
     days = F.col("days_observed")
@@ -164,6 +168,7 @@ def summarize_imbalance(daily: DataFrame, threshold: float = DEFAULT_THRESHOLD)
         "best_surplus_day",
         "days_observed",
         station_type.alias("station_type"),
+        *agg.columns[6:],
     )
 
 
