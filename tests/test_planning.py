@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tripflow.operators.balances import station_opening_stock
 from tripflow.operators.clean import parse_timestamps
@@ -123,3 +124,16 @@ def test_late_rides_rewrite_their_days_only_and_once(spark, tmp_path):
     assert after.count() == len(before) + 1 and after.where("ride_id = 'new'").first().duration_min == 10.0
     now = {f: f.stat().st_mtime_ns for f in (tmp_path / "trips").glob("date=*/*.parquet")}
     assert {f.parent.name for f, _ in set(now.items()) ^ set(changes.items())} == {"date=2026-08-05"}
+
+
+def test_trips_of_one_month_stay_spread_over_tasks(spark):
+    trips = spark.range(0, 1000, 1, 4).selectExpr("id", "DATE '2026-09-01' AS month")
+    periods = spark.sql("SELECT DATE '2026-09-01' AS month UNION ALL SELECT DATE '2026-09-01'")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a stored table that is too large to be taken for a small one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = planning.within(trips, periods, "month").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(row["count"] for row in tasks) == [250] * 4

@@ -89,6 +89,15 @@ def station_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.station_demand_shifts(read_trip_store(spark, data_dir))
 
 
+def within(trips: DataFrame, periods: DataFrame, column: str) -> DataFrame:
+    """The trips whose day or month occurs in ``periods``.
+
+    The calendar has few of them, so they are broadcast: a shuffle would send all
+    trips of a month to one task.
+    """
+    return trips.join(F.broadcast(periods.select(column).distinct()), column, "left_semi")
+
+
 def add_late_rides(spark: SparkSession, table_path: str, rides: DataFrame) -> DataFrame:
     """Add rides that a stored table of their month lacks; return the table.
 
@@ -100,19 +109,15 @@ def add_late_rides(spark: SparkSession, table_path: str, rides: DataFrame) -> Da
         return spark.read.schema(CLEAN_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
 
     stored = read()
-    months = stored.select(F.trunc("date", "month").alias("month")).distinct()
-    late = (
-        rides.select(*RAW_COLUMNS, F.trunc(F.to_date("started_at"), "month").alias("month"))
-        .join(months, "month", "left_semi").drop("month")
-        .join(stored.select("ride_id"), "ride_id", "left_anti").select(*RAW_COLUMNS)
-    )
+    months = stored.select(F.trunc("date", "month").alias("month"))
+    dated = rides.select(*RAW_COLUMNS, F.trunc(F.to_date("started_at"), "month").alias("month"))
+    late = within(dated, months, "month").join(stored.select("ride_id"), "ride_id", "left_anti").select(*RAW_COLUMNS)
     names = clean.station_names(stored.select(*RAW_COLUMNS).unionByName(late))
     staged = f"{shared_dir(spark, 'late_rides', uuid.uuid4().hex)}"
     clean.add_features(late, names=broadcast_if_small(names)).select(*CLEAN_COLUMNS).write.parquet(f"{staged}/late")
     late = spark.read.schema(CLEAN_SCHEMA).parquet(f"{staged}/late")
-    days = late.select("date").distinct()
     # The days are put together beside the table, as they can't replace what is being read.
-    stored.join(days, "date", "left_semi").select(*CLEAN_COLUMNS).unionByName(late).write.parquet(f"{staged}/days")
+    within(stored, late.select("date"), "date").select(*CLEAN_COLUMNS).unionByName(late).write.parquet(f"{staged}/days")
     _write_by_date(spark.read.schema(CLEAN_SCHEMA).parquet(f"{staged}/days"), table_path, "dynamic")
     return read()
 
