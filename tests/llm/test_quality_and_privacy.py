@@ -9,8 +9,10 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 
+from tripflow.llm import rule_anomalies
 from tripflow.llm.personal_data import (
     all_spans,
     base_spans,
@@ -21,6 +23,7 @@ from tripflow.llm.personal_data import (
 )
 from tripflow.llm.quality_classifier import quality_scores
 from tripflow.llm.rule_anomalies import rule_verdicts
+from tripflow.llm.text_statistics import text_statistics
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -102,6 +105,38 @@ def test_rules_keep_good_rows_and_fail_junk(corpus):
     assert rule_verdicts(docs.where("false"), labels).count() == 0
 
 
+def test_every_good_document_shapes_the_forest(corpus):
+    docs, labels = corpus
+    found = {r.doc_id: r.path for r in rule_verdicts(docs, labels).collect()}
+    texts = {r.doc_id: r.text for r in docs.where("doc_id < 400").collect()}
+    rows = np.array([text_statistics(texts[i])[1] for i in range(400)])[:, rule_anomalies.RULES]
+    good = rows[np.arange(400) % 4 != 0]
+    trees = rule_anomalies.random_trees(rows.min(axis=0), rows.max(axis=0))
+
+    def path(tree: int, row: np.ndarray) -> float:
+        node, left = 0, good
+        for depth in range(rule_anomalies.DEPTH):
+            if len(left) <= 1:
+                return depth
+            f, cut = trees.feature[tree, node], trees.threshold[tree, node]
+            left = left[(left[:, f] > cut) == (row[f] > cut)]
+            node = 2 * node + 1 + int(row[f] > cut)
+        n = len(left)
+        return rule_anomalies.DEPTH + (rule_anomalies.expected_path(n) if n > 1 else 0)
+
+    for i in range(0, 400, 9):
+        expected = np.mean([path(tree, rows[i]) for tree in range(rule_anomalies.TREES)])
+        assert found[i] == pytest.approx(expected, abs=0.00051)
+
+
+def test_limit_loses_few_good_documents():
+    path = np.array([1.0, 2.0, 3.0, 4.0])
+    limit = rule_anomalies.shortest_good_path
+    assert limit(path, np.array([0, 1, 1, 998]), np.array([5, 5, 5, 0])) == 4.0
+    assert limit(path, np.array([0, 1, 2, 997]), np.array([5, 5, 5, 0])) == 3.0
+    assert limit(path, np.array([1, 1, 1, 1]), np.zeros(4)) == -np.inf
+
+
 def test_long_texts_full_of_digits_are_read_once():
     judge = span_judge()
     for text in ("1 2 " * 250_000 + "x", "12 3456a " * 100_000):

@@ -7,6 +7,7 @@ once. A node that isn't split sends every row left.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +19,21 @@ class FlatTrees:
     threshold: np.ndarray  # (trees, inner nodes)
     value: np.ndarray  # (trees, leaves)
 
-    def total(self, rows: np.ndarray) -> np.ndarray:
-        """Sum over the trees of the value each row ends at."""
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after the other, the leaf that each row ends at."""
         inner = self.feature.shape[1]
         number = np.arange(len(rows))
-        total = np.zeros(len(rows))
-        for feature, threshold, value in zip(self.feature, self.threshold, self.value):
+        for feature, threshold in zip(self.feature, self.threshold):
             node = np.zeros(len(rows), np.int64)
             while len(node) and node[0] < inner:
                 node = 2 * node + 1 + (rows[number, feature[node]] > threshold[node])
-            total += value[node - inner]
+            yield node - inner
+
+    def total(self, rows: np.ndarray) -> np.ndarray:
+        """Sum over the trees of the value each row ends at."""
+        total = np.zeros(len(rows))
+        for leaf, value in zip(self.leaves(rows), self.value):
+            total += value[leaf]
         return total
 
 
