@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from tripflow.llm.components import connected_components
-from tripflow.llm.line_templates import drop_recurring_lines
+from tripflow.llm.line_templates import drop_recurring_lines, recurring_lines
 from tripflow.llm.minhash import near_duplicates
 from tripflow.llm.pivots import near_duplicate_vectors
 from tripflow.llm.staging import Staging
@@ -114,6 +114,26 @@ def test_recurring_lines_go_but_first_and_own_lines_stay(spark):
     assert drop_recurring_lines(docs.where("false")).count() == 0
 
 
+def test_steps_of_line_search_dont_keep_earlier_tables(spark):
+    class Recorder(Staging):
+        def table(self, df, name):
+            kept[name] = set(self._written)
+            return super().table(df, name)
+
+    kept = {}
+    line = "these words stand at the end of every page"
+    rng = random.Random(5)
+    own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(8)]
+    docs = spark.createDataFrame(
+        [(i, i, f"{text}\n{line}") for i, text in enumerate(own)], "row_key long, doc_id long, text string"
+    )
+    found = recurring_lines(docs, Recorder(spark, "line-search-test")).collect()
+    assert sorted((r.row_key, r.dropped) for r in found) == [(i, [1]) for i in range(1, 8)]
+    assert not kept["variants"] & {"lines", "busy-leaves"}
+    assert kept["lines-elsewhere"] == {"matching-lines", "first-documents"}
+    assert kept["recurring-templates"] == {"lines-elsewhere"}
+
+
 def test_recurring_lines_go_from_short_documents_too(spark):
     rng = random.Random(5)
 

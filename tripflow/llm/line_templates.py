@@ -262,12 +262,20 @@ def _elsewhere(lines: DataFrame, staging: Staging) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, staging: Staging) -> DataFrame:
-    """``row_key`` and ``dropped``: numbers of the lines to drop, from 0."""
+    """``row_key`` and ``dropped``: numbers of the lines to drop, from 0.
+
+    Each step's tables go as soon as the next one is stored, so that they don't add up.
+    """
     lines = staging.table(parsed_lines(docs), "lines")
     busy = staging.table(_busy_leaves(lines), "busy-leaves")
     shared = staging.table(lines.join(broadcast_ids(busy), "leaf", "left_semi"), "shared-lines")
+    staging.drop("lines", "busy-leaves")
     matching = staging.table(_with_template(shared, staging), "matching-lines")
+    staging.drop(
+        "shared-lines", "variants", "mixed-leaves", "repeated-lines", "other-lines", "voting-lines", "voting-leaves"
+    )
     found = staging.table(_elsewhere(matching, staging), "lines-elsewhere")
+    staging.drop("matching-lines", "first-documents")
     # Copies of one text mostly have the same number, and count as one document.
     recurring = found.groupBy("template").agg(
         (F.countDistinct("copies") + 1).alias("documents"), F.max("n_words").alias("n_words")
@@ -289,11 +297,7 @@ def drop_recurring_lines(
     key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
     keyed = docs.select(key.alias("row_key"), F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     found = staging.table(recurring_lines(keyed, staging), "dropped")
-    staging.drop(
-        "lines", "busy-leaves", "shared-lines", "variants", "mixed-leaves", "repeated-lines", "other-lines",
-        "voting-lines", "voting-leaves", "matching-lines", "first-documents", "lines-elsewhere",
-        "recurring-templates",
-    )
+    staging.drop("lines-elsewhere", "recurring-templates")
     numbers = found.agg(F.count("*") + F.coalesce(F.sum(F.size("dropped")), F.lit(0))).first()[0]
     if numbers <= MAX_BROADCAST_IDS:  # otherwise the texts are shuffled
         found = F.broadcast(found)
